@@ -17,8 +17,10 @@ def pearson(x: Column, y: Column) -> Column:
     Null with fewer than two rows or when either column is constant (zero deviation),
     and clamped into [-1, 1] against rounding.
     """
-    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    sx, sy = F.stddev_samp(x), F.stddev_samp(y)
+    r = F.when((sx == 0) | (sy == 0), F.lit(None)).otherwise(F.covar_samp(x, y) / (sx * sy))
+    # least/greatest would skip a null, so clamp with when.
+    return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
 
 
 def correlation(df: DataFrame, a: str, b: str, nulls_as_zero: bool = True,

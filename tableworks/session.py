@@ -58,7 +58,7 @@ def fresh_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,18 +66,18 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder (searched recursively) holds a file not hidden by ``_`` or ``.``."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return False
     files = fs.listFiles(hpath, True)
@@ -90,7 +90,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the non-hidden files under a folder (recursive)."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     out = []
     if not fs.exists(hpath):
         return out
