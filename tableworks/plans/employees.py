@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.dates import as_of_column, days_between
-from tableworks.operators.joins import join_tables
+from tableworks.operators.joins import join_tables, join_using
 from tableworks.operators.latest import first_per_key
 from tableworks.operators.ordering import top_k
 from tableworks.tables import read_table
@@ -169,6 +169,29 @@ def employee_department_sql(spark: SparkSession, employees: DataFrame, dept_emp:
     return joined.toDF(*EMPLOYEE_DEPARTMENT_COLUMNS)
 
 
+def dept_join(dept_emp: DataFrame, departments: DataFrame, how: str = "inner") -> DataFrame:
+    """Assignments joined to departments on dept_no; the right key comes back as
+    ``dept_no_right``. Departments are a small fixed table, so they are broadcast after a
+    bounded size check and the skewed assignment side is never shuffled, for outer joins
+    as well."""
+    return join_tables(dept_emp, departments, "dept_no", how=how)
+
+
+def dept_join_on_shared_key(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
+    """Inner join on the shared column name; dept_no appears once, first."""
+    return join_using(dept_emp, departments, "dept_no")
+
+
+def dept_join_renamed_key(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
+    """Right key renamed dept_id before the join, so both keys stay."""
+    return join_tables(dept_emp, departments.withColumnRenamed("dept_no", "dept_id"), "dept_no", "dept_id")
+
+
+def dept_join_drop_right_key(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
+    """Inner join, then the right side's copy of dept_no is dropped."""
+    return dept_join(dept_emp, departments).drop("dept_no_right")
+
+
 # ---- jobs over a data folder -------------------------------------------------------------
 
 def _t(spark, folder, name):
@@ -219,6 +242,46 @@ def employee_department_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     return employee_department_sql(spark, _t(spark, folder, "employees"), _t(spark, folder, "dept_emp"))
 
 
+def _dept(spark, folder):
+    return _t(spark, folder, "dept_emp"), _t(spark, folder, "departments")
+
+
+def dept_join_inner_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join(*_dept(spark, folder), how="inner")
+
+
+def dept_join_left_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join(*_dept(spark, folder), how="left")
+
+
+def dept_join_right_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join(*_dept(spark, folder), how="right")
+
+
+def dept_join_full_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join(*_dept(spark, folder), how="full")
+
+
+def dept_join_semi_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join(*_dept(spark, folder), how="left_semi")
+
+
+def dept_join_anti_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join(*_dept(spark, folder), how="left_anti")
+
+
+def dept_join_using_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join_on_shared_key(*_dept(spark, folder))
+
+
+def dept_join_renamed_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join_renamed_key(*_dept(spark, folder))
+
+
+def dept_join_drop_right_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_join_drop_right_key(*_dept(spark, folder))
+
+
 # ---- reference SQL over the same tables ---------------------------------------------------
 
 HIRED_BETWEEN_COUNT_SQL = """
@@ -289,3 +352,20 @@ SELECT e.emp_no, e.birth_date, e.first_name, e.last_name, e.gender, e.hire_date,
        d.emp_no AS de_emp_no, d.dept_no, d.from_date, d.to_date
 FROM employees e, dept_emp d WHERE e.emp_no = d.emp_no
 """
+
+_DEPT_PAIRS = "SELECT e.*, d.dept_no AS dept_no_right, d.dept_name FROM dept_emp e {kind} JOIN departments d ON e.dept_no = d.dept_no"
+DEPT_JOIN_INNER_SQL = _DEPT_PAIRS.format(kind="INNER")
+DEPT_JOIN_LEFT_SQL = _DEPT_PAIRS.format(kind="LEFT")
+DEPT_JOIN_RIGHT_SQL = _DEPT_PAIRS.format(kind="RIGHT")
+DEPT_JOIN_FULL_SQL = _DEPT_PAIRS.format(kind="FULL")
+DEPT_JOIN_SEMI_SQL = "SELECT * FROM dept_emp e WHERE EXISTS (SELECT 1 FROM departments d WHERE d.dept_no = e.dept_no)"
+DEPT_JOIN_ANTI_SQL = "SELECT * FROM dept_emp e WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE d.dept_no = e.dept_no)"
+DEPT_JOIN_USING_SQL = """
+SELECT e.dept_no, e.emp_no, e.from_date, e.to_date, d.dept_name FROM dept_emp e JOIN departments d ON e.dept_no = d.dept_no
+"""
+DEPT_JOIN_RENAMED_KEY_SQL = """
+SELECT e.*, d.dept_no AS dept_id, d.dept_name FROM dept_emp e JOIN departments d ON e.dept_no = d.dept_no
+"""
+DEPT_JOIN_DROP_RIGHT_KEY_SQL = """
+SELECT e.*, d.dept_name FROM dept_emp e JOIN departments d ON e.dept_no = d.dept_no
+"""

@@ -48,13 +48,18 @@ def run_available(writer: DataStreamWriter, path: str | None = None,
 
 def ingest_files(spark: SparkSession, landing: str, schema: T.StructType, target: str,
                  checkpoint: str, max_files_per_trigger: int | None = 1, fmt: str = "json",
-                 table_format: str = "parquet", timeout_s: int = STREAM_TIMEOUT_S) -> StreamingQuery:
+                 table_format: str = "parquet", columns: list[str] | None = None,
+                 timeout_s: int = STREAM_TIMEOUT_S) -> StreamingQuery:
     """Appends the records of every file landed in ``landing`` to the table at ``target``.
 
     The default admits one file per micro-batch. Restarting with the same ``checkpoint``
-    resumes after the last committed batch, neither losing nor repeating a file.
+    resumes after the last committed batch, neither losing nor repeating a file. Landing
+    folders laid out as ``key=value`` sub-folders add ``key`` as a column; ``columns``
+    chooses what reaches the table.
     """
     stream = file_stream(spark, landing, schema, fmt, max_files_per_trigger)
+    if columns is not None:
+        stream = stream.select(*columns)
     writer = (stream.writeStream.format(table_format).outputMode("append")
               .option("checkpointLocation", checkpoint))
     return run_available(writer, target, timeout_s)
