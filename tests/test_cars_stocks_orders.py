@@ -31,7 +31,9 @@ CAR_DDL = "Name string, Origin string, Horsepower bigint"
 def test_keyword_rules(spark):
     c = spark.createDataFrame([("ford pinto", "USA", 1), ("FORD GALAXIE", "USA", 1), ("a.b car", "X", 1),
                                ("axb car", "X", 1), (None, "X", 1), ("vw 1+1", "X", 1)], CAR_DDL)
-    names = lambda df: sorted(r.Name for r in df.collect())
+    def names(df):
+        return sorted(r.Name for r in df.collect())
+
     assert names(cars.cars_by_keyword_regex(c)) == ["ford pinto"]
     assert names(cars.cars_by_keyword_regex(c, ["A.B", ""])) == ["a.b car"]
     assert names(cars.cars_by_keyword_regex(c, ["1+1"])) == ["vw 1+1"]
