@@ -17,7 +17,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
+# Largest row count broadcast to every executor; beyond it a shuffle join is used.
+BROADCAST_ROWS = 500_000
 
 
 def at_most_rows(df: DataFrame, limit: int) -> bool:

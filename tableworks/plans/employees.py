@@ -53,8 +53,13 @@ def dept_salary_totals(employees: DataFrame, dept_emp: DataFrame, salaries: Data
     """Per dept_no: exact sum and count of non-null salary values over every
     (hire, assignment, salary record) triple of employees hired inside (lo, hi)."""
     hires = hired_between(employees, lo, hi).groupBy("emp_no").agg(F.count(F.lit(1)).alias("m"))
-    assignments = dept_emp.groupBy("emp_no", "dept_no").agg(F.count(F.lit(1)).alias("k"))
-    per_emp = hires.join(_salary_totals(salaries), "emp_no").join(assignments, "emp_no")
+    # Only the hires' histories are aggregated: both are cut to the hired emp_no values
+    # first (a broadcast semi-join when the hires are few enough).
+    hired = hires.select("emp_no")
+    own_salaries = join_tables(salaries, hired, "emp_no", how="left_semi")
+    own_assignments = join_tables(dept_emp, hired, "emp_no", how="left_semi")
+    assignments = own_assignments.groupBy("emp_no", "dept_no").agg(F.count(F.lit(1)).alias("k"))
+    per_emp = hires.join(_salary_totals(own_salaries), "emp_no").join(assignments, "emp_no")
     weight = (F.col("m") * F.col("k")).cast("decimal(38,0)")
     return per_emp.groupBy("dept_no").agg(
         F.sum(weight * F.col("salary_sum")).alias("salary_sum"),
