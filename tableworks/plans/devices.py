@@ -9,7 +9,6 @@ device contributes one partial row per task rather than all its rows to one task
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableworks.operators.latest import first_per_key, latest_per_key
 from tableworks.session import fresh_folder

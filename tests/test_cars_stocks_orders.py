@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import Row
 
 from tableworks.plans import cars, devices, orders, stocks
 from tests.helpers import assert_same_rows

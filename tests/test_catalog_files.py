@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from tableworks.plans import catalog_jobs as cj
