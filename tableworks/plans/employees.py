@@ -197,6 +197,32 @@ def dept_join_drop_right_key(dept_emp: DataFrame, departments: DataFrame) -> Dat
     return dept_join(dept_emp, departments).drop("dept_no_right")
 
 
+# Employee-keyed tables and the key they are bucketed on in the warehouse.
+EMPLOYEE_BUCKET_KEYS = {"employees": ["emp_no"], "salaries": ["emp_no"], "titles": ["emp_no"],
+                        "dept_emp": ["emp_no"], "dept_manager": ["emp_no"]}
+
+
+def store_employee_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str,
+                          buckets: int = 64) -> dict[str, DataFrame]:
+    """Stores the employee tables in ``database``, the emp_no-keyed ones bucketed on
+    emp_no into ``buckets`` buckets, and returns them read back from the catalog.
+
+    Reports over the stored tables join and group on emp_no without shuffling them.
+    """
+    from tableworks.sources.catalog import quote_name, store_bucketed, store_table
+
+    out = {}
+    for name, df in tables.items():
+        target = f"{quote_name(database)}.{quote_name(name)}"
+        keys = EMPLOYEE_BUCKET_KEYS.get(name)
+        if keys:
+            store_bucketed(df, target, keys, buckets)
+        else:
+            store_table(df, target)
+        out[name] = spark.table(target)
+    return out
+
+
 # ---- jobs over a data folder -------------------------------------------------------------
 
 def _t(spark, folder, name):

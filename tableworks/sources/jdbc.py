@@ -61,20 +61,28 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, mode: str = "errorifex
 
 def transfer_tables(spark: SparkSession, url: str, table_names: list[str],
                     write_to_warehouse: bool = False, database: str | None = None,
+                    bucket_keys: dict[str, list[str]] | None = None, buckets: int = 64,
                     **options) -> DataFrame:
     """Exposes each listed database table as a session view under its own name and, when
     ``write_to_warehouse`` is set, stores it as a managed table under its own name,
-    replacing an earlier copy.
+    replacing an earlier copy. Tables named in ``bucket_keys`` are stored bucketed on
+    those keys, so that later joins on them need no shuffle.
 
     Returns one row per name: ``table_name`` and ``row_count``, counted in Spark.
     """
+    from tableworks.sources.catalog import store_bucketed
+
     counts = []
     for name in table_names:
         table = read_jdbc_table(spark, url, name, **options)
         table.createOrReplaceTempView(name)
         if write_to_warehouse:
             target = f"{database}.{name}" if database else name
-            table.write.mode("overwrite").saveAsTable(target)
+            keys = (bucket_keys or {}).get(name)
+            if keys:
+                store_bucketed(table, target, keys, buckets)
+            else:
+                table.write.mode("overwrite").saveAsTable(target)
         counts.append(table.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionAll, counts)

@@ -13,15 +13,22 @@ PROGRESS_SCHEMA = "batch_id bigint, num_input_rows bigint"
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 fmt: str = "parquet", tolerate_rewrites: bool = True) -> DataFrame:
+                 fmt: str = "parquet", tolerate_rewrites: bool = True,
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: str | None = None) -> DataFrame:
     """A stream of a table's existing rows followed by every row appended later.
 
     For Delta tables ``tolerate_rewrites`` sets ``ignoreChanges`` so that rewritten files
     do not stop the stream (their rows may come again). A Parquet folder source already
-    treats a rewritten file as a new file and carries on.
+    treats a rewritten file as a new file and carries on. The two rate limits bound how
+    much one micro-batch admits (bytes apply to Delta sources).
     """
     fmt = check_format(spark, fmt)
     reader = spark.readStream.format(fmt)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None and fmt == "delta":
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if fmt == "delta" and tolerate_rewrites:
         reader = reader.option("ignoreChanges", "true")
     if schema is not None and fmt != "delta":

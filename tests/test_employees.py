@@ -68,3 +68,20 @@ def test_latest_title_null_end_is_current(spark):
         "emp_no bigint, title string, to_date date")
     got = {r.emp_no: (r.title, r.last_to_date) for r in emp.best_paid_latest_title(e, sal, titles).collect()}
     assert got == {1: ("a", None), 2: ("y", dt.date(2001, 1, 1))}
+
+
+def test_bucketed_tables_join_without_shuffle(spark, sf001, scratch):
+    from tableworks.sources.catalog import create_database
+    from tableworks.tables import read_table
+    create_database(spark, "bucketed_hr", f"{scratch}/bucketed_hr")
+    tables = {n: read_table(spark, sf001, n) for n in ["employees", "salaries", "titles"]}
+    stored = emp.store_employee_tables(spark, tables, "bucketed_hr", buckets=8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = emp.max_salary_per_employee(stored["employees"], stored["salaries"])
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
+        plain = emp.max_salary_per_employee(tables["employees"], tables["salaries"])
+        assert sorted(report.collect()) == sorted(plain.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
