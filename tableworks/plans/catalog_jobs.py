@@ -16,7 +16,7 @@ from tableworks.operators.ordering import preview
 from tableworks.schemas import PERSON_COLUMNS, PRODUCT_TABLE_COLUMNS
 from tableworks.session import fresh_folder, fresh_name
 from tableworks.sources.catalog import (create_database, create_managed_table, insert_rows,
-                                        list_databases, quote_name, register_external,
+                                        list_databases, quote_name, register_external, sql_string,
                                         store_table, using_database)
 from tableworks.tables import read_table
 
@@ -79,8 +79,8 @@ def persons_external_copy(spark: SparkSession, employees: DataFrame, location: s
     text at ``location`` and appends every persons row to it by position."""
     persons_insert_values(spark, employees, persons)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(external)} (id BIGINT, name STRING) USING csv "
-              "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in DELIMITED_TABLE_OPTIONS.items()) + ") "
-              f"LOCATION '{location}'")
+              "OPTIONS (" + ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in DELIMITED_TABLE_OPTIONS.items())
+              + f") LOCATION {sql_string(location)}")
     insert_rows(spark.table(persons), external)
     return spark.table(external)
 

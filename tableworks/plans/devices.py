@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableworks.operators.latest import first_per_key, latest_per_key
 from tableworks.session import fresh_folder
-from tableworks.streaming.state import read_state, upsert_stream
+from tableworks.streaming.state import read_state_or_empty, upsert_stream
 from tableworks.tables import streamable_path
 
 # Latest report: greatest event time, then greatest event id (late rows count by event time).
@@ -41,13 +41,14 @@ def latest_status_stream(spark: SparkSession, feed_path: str, state: str, checkp
     """Reads the feed as a stream and keeps the latest status per device in ``state``."""
     stream = _feed_stream(spark, feed_path).select(*STATUS_COLUMNS)
     upsert_stream(stream, state, checkpoint, ["device"], STATUS_ORDER, latest=True)
-    return read_state(spark, state)
+    return read_state_or_empty(spark, state, stream.schema)
 
 
 def first_arrivals_stream(spark: SparkSession, feed_path: str, state: str, checkpoint: str) -> DataFrame:
     """Reads the feed as a stream and keeps the first arrival of each event in ``state``."""
-    upsert_stream(_feed_stream(spark, feed_path), state, checkpoint, ["event_id"], ARRIVAL_ORDER, latest=False)
-    return read_state(spark, state)
+    stream = _feed_stream(spark, feed_path)
+    upsert_stream(stream, state, checkpoint, ["event_id"], ARRIVAL_ORDER, latest=False)
+    return read_state_or_empty(spark, state, stream.schema)
 
 
 def device_latest_status_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tableworks.operators.joins import join_array_members, join_tables
 from tableworks.operators.latest import latest_per_key
 from tableworks.session import fresh_folder
-from tableworks.streaming.state import read_state, upsert_stream
+from tableworks.streaming.state import read_state_or_empty, upsert_stream
 from tableworks.tables import read_table, streamable_path
 
 # A version is later when updated_at is; equal times fall to the greater status string.
@@ -54,7 +54,7 @@ def order_latest_version_stream(spark: SparkSession, feed_path: str, state: str,
     schema = spark.read.parquet(feed_path).schema
     stream = spark.readStream.schema(schema).parquet(streamable_path(spark, feed_path))
     upsert_stream(stream, state, checkpoint, ["order_id"], VERSION_ORDER, latest=True)
-    return read_state(spark, state)
+    return read_state_or_empty(spark, state, schema)
 
 
 def order_basket_products_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def _parsed_lines(spark: SparkSession, path: str, schema: T.StructType,
                   options: dict[str, str]) -> DataFrame:
     with_flag = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     opts = {"mode": PERMISSIVE, "columnNameOfCorruptRecord": _CORRUPT, **options}
-    lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
+    lines = spark.read.text(path).where(F.col("value").rlike("\\S"))
     return lines.select(F.from_json(F.col("value"), with_flag, opts).alias("r")).select("r.*")
 
 

@@ -44,6 +44,12 @@ def read_state(spark: SparkSession, state: str, before: int | None = None) -> Da
     return spark.read.parquet(_version_path(state, versions[-1]))
 
 
+def read_state_or_empty(spark: SparkSession, state: str, schema) -> DataFrame:
+    """The latest complete version, or an empty table of ``schema`` before the first."""
+    current = read_state(spark, state)
+    return current if current is not None else spark.createDataFrame([], schema)
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, state: str, keys: list[str],
                  order: list[Column | str], latest: bool = True) -> None:
     """Merges one batch into the state table as version ``batch_id``."""
