@@ -2,7 +2,10 @@
 
 A join against a small dimension (such as twelve departments) should never shuffle the
 large side: when the dimension holds at most ``broadcast_rows`` rows (checked with a
-bounded count) it is broadcast. Right and full outer joins cannot broadcast the preserved
+bounded count) it is broadcast. The check runs the right side's plan, so it is meant for
+dimension scans; for a right side that is itself an expensive result, pass
+``broadcast_rows=None`` and adaptive execution decides from the sizes it measures at run
+time, without computing anything twice. Right and full outer joins cannot broadcast the preserved
 side, so with a small right side they are rewritten as a broadcast left or inner join plus
 the right rows whose key the left side never has; a skewed key on the large side then
 costs nothing. Beyond the bound the plain shuffle join is used, with adaptive execution
@@ -45,7 +48,7 @@ def _condition(left_on: list[str], right_on: list[str]) -> Column:
 
 def join_tables(left: DataFrame, right: DataFrame, left_on: list[str] | str,
                 right_on: list[str] | str | None = None, how: str = "inner",
-                suffix: str = "_right", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                suffix: str = "_right", broadcast_rows: int | None = BROADCAST_ROWS) -> DataFrame:
     """Equi-join on ``left_on = right_on``; null keys never match.
 
     Output: the left columns, then (except for semi and anti joins) the right columns, a
@@ -59,7 +62,7 @@ def join_tables(left: DataFrame, right: DataFrame, left_on: list[str] | str,
     right2, renames = _suffix_right(left, right, suffix)
     keys = [renames[k] for k in right_on]
     cond = _condition(left_on, keys)
-    small = at_most_rows(right2, broadcast_rows)
+    small = broadcast_rows is not None and at_most_rows(right2, broadcast_rows)
     if how in ("inner", "left", "left_semi", "left_anti"):
         return left.join(F.broadcast(right2) if small else right2, cond, how)
     if how not in ("right", "full"):

@@ -54,10 +54,10 @@ def dept_salary_totals(employees: DataFrame, dept_emp: DataFrame, salaries: Data
     (hire, assignment, salary record) triple of employees hired inside (lo, hi)."""
     hires = hired_between(employees, lo, hi).groupBy("emp_no").agg(F.count(F.lit(1)).alias("m"))
     # Only the hires' histories are aggregated: both are cut to the hired emp_no values
-    # first (a broadcast semi-join when the hires are few enough).
+    # first. Adaptive execution broadcasts the hires when they turn out small.
     hired = hires.select("emp_no")
-    own_salaries = join_tables(salaries, hired, "emp_no", how="left_semi")
-    own_assignments = join_tables(dept_emp, hired, "emp_no", how="left_semi")
+    own_salaries = salaries.join(hired, "emp_no", "left_semi")
+    own_assignments = dept_emp.join(hired, "emp_no", "left_semi")
     assignments = own_assignments.groupBy("emp_no", "dept_no").agg(F.count(F.lit(1)).alias("k"))
     per_emp = hires.join(_salary_totals(own_salaries), "emp_no").join(assignments, "emp_no")
     weight = (F.col("m") * F.col("k")).cast("decimal(38,0)")
