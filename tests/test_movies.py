@@ -92,3 +92,17 @@ def test_sketches_merge_like_union(spark, sf001):
     assert merged.collect()[0][0] == whole.collect()[0][0]
     empty = _movies(spark, [("a", None, None, None, None)])
     assert mv.approx_distinct_genres(empty).collect() == [Row(approx_genres=0)]
+
+
+@pytest.mark.parametrize("as_of,text,want", [
+    ("1950-06-01", "7-Mar-98", dt.date(1898, 3, 7)),
+    ("1950-06-01", "7-Mar-50", dt.date(1950, 3, 7)),
+    ("1950-06-01", "7-Jul-50", dt.date(1850, 7, 7)),
+    ("2250-01-01", "7-Mar-98", dt.date(2198, 3, 7)),
+    ("2026-01-01", "29-Feb-00", dt.date(2000, 2, 29)),
+    ("1999-01-01", "29-Feb-00", None),
+    ("1999-01-01", "29-Feb-96", dt.date(1996, 2, 29)),
+])
+def test_two_digit_year_any_era(spark, as_of, text, want):
+    m = _movies(spark, [(text, text, None, None, None)])
+    assert mv.release_age(m, as_of=as_of).collect()[0].Actual_Release == want
