@@ -57,6 +57,9 @@ def ingest_files(spark: SparkSession, landing: str, schema: T.StructType, target
     folders laid out as ``key=value`` sub-folders add ``key`` as a column; ``columns``
     chooses what reaches the table.
     """
+    from tableworks.sources.catalog import check_format
+
+    table_format = check_format(spark, table_format)
     stream = file_stream(spark, landing, schema, fmt, max_files_per_trigger)
     if columns is not None:
         stream = stream.select(*columns)

@@ -40,6 +40,7 @@ def follow_table(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  schema: T.StructType | None = None, fmt: str = "parquet",
                  sink_format: str = "parquet", timeout_s: int = STREAM_TIMEOUT_S) -> StreamingQuery:
     """Appends every row the source table emits to ``sink``, resuming from ``checkpoint``."""
+    sink_format = check_format(spark, sink_format)
     stream = table_stream(spark, source, schema, fmt)
     writer = (stream.writeStream.format(sink_format).outputMode("append")
               .option("checkpointLocation", checkpoint))

@@ -60,3 +60,12 @@ def test_upsert_stream_keeps_latest(spark):
     got = sorted(tuple(r) for r in read_state(spark, f"{work}/state").collect())
     assert got == [("a", 3, "y"), ("b", 5, "new")]
     assert read_state(spark, f"{work}/missing") is None
+
+
+def test_delta_sink_without_library_fails_clearly(spark):
+    import pytest
+    work = fresh_folder(spark, "delta-test")
+    with pytest.raises(RuntimeError, match="Delta Lake is not on the classpath"):
+        ingest_files(spark, f"{work}/landing", DEVICE_STATUS_SCHEMA, f"{work}/t", f"{work}/c", table_format="delta")
+    with pytest.raises(RuntimeError, match="Delta Lake is not on the classpath"):
+        follow_table(spark, f"{work}/src", f"{work}/sink", f"{work}/c2", sink_format="delta")
