@@ -313,7 +313,7 @@ def dept_join_drop_right_key_job(spark: SparkSession, folder: str) -> DataFrame:
     return dept_join_drop_right_key(*_dept(spark, folder))
 
 
-# ---- reference SQL over the same tables ---------------------------------------------------
+# ---- expected results as SQL over the same tables ------------------------------------------
 
 HIRED_BETWEEN_COUNT_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS hires FROM employees

@@ -270,7 +270,7 @@ def title_words_job(spark: SparkSession, folder: str) -> DataFrame:
     return title_words(_movies(spark, folder))
 
 
-# ---- reference SQL over the same tables ---------------------------------------------------
+# ---- expected results as SQL over the same tables ------------------------------------------
 
 RATING_CORRELATION_SQL = """
 SELECT CASE WHEN stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN NULL
