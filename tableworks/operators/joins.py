@@ -5,11 +5,13 @@ large side: when the dimension holds at most ``broadcast_rows`` rows (checked wi
 bounded count) it is broadcast. The check runs the right side's plan, so it is meant for
 dimension scans; for a right side that is itself an expensive result, pass
 ``broadcast_rows=None`` and adaptive execution decides from the sizes it measures at run
-time, without computing anything twice. Right and full outer joins cannot broadcast the preserved
-side, so with a small right side they are rewritten as a broadcast left or inner join plus
-the right rows whose key the left side never has; a skewed key on the large side then
-costs nothing. Beyond the bound the plain shuffle join is used, with adaptive execution
-splitting skewed partitions.
+time, without computing anything twice.
+
+Right and full outer joins cannot broadcast the preserved side, so they are rewritten as a
+left (or inner) join plus the right rows whose key the left side never has. With a small
+right side a skewed key on the large side then costs nothing; beyond the bound adaptive
+execution can split skewed partitions of the left join, which it cannot do for a full
+outer join, and the distinct left keys used for the remainder cannot be skewed.
 """
 
 from __future__ import annotations
@@ -67,14 +69,18 @@ def join_tables(left: DataFrame, right: DataFrame, left_on: list[str] | str,
         return left.join(F.broadcast(right2) if small else right2, cond, how)
     if how not in ("right", "full"):
         raise ValueError(f"unsupported join type {how!r}")
-    if not small:
-        return left.join(right2, cond, how)
-    matched = left.join(F.broadcast(right2), cond, "left" if how == "full" else "inner")
-    # Distinct left keys that occur on the right: at most one per right row.
-    seen = (left.select(*[F.col(f"`{k}`") for k in left_on])
-            .join(F.broadcast(right2.select(*[F.col(f"`{k}`") for k in keys])), cond, "left_semi")
-            .distinct())
-    lonely = right2.join(F.broadcast(seen), _condition(left_on, keys), "left_anti")
+    # Right and full joins become a left (or inner) join plus the right rows whose key the
+    # left side never has. Adaptive execution can split skewed partitions of a left or
+    # inner join but not of a full outer join, and the distinct left keys cannot be skewed.
+    side = F.broadcast(right2) if small else right2
+    matched = left.join(side, cond, "left" if how == "full" else "inner")
+    left_keys = left.select(*[F.col(f"`{k}`") for k in left_on])
+    if small:
+        # Only keys that occur on the right matter: at most one per right row.
+        left_keys = left_keys.join(F.broadcast(right2.select(*[F.col(f"`{k}`") for k in keys])),
+                                   cond, "left_semi")
+    seen = left_keys.distinct()
+    lonely = right2.join(F.broadcast(seen) if small else seen, _condition(left_on, keys), "left_anti")
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
     lonely = lonely.select(*nulls, *[F.col(f"`{c}`") for c in right2.columns])
     return matched.unionByName(lonely)
