@@ -147,3 +147,16 @@ def test_department_joins_broadcast_small_side(spark, sf001):
     from tableworks.plans import employees
     plan = employees.dept_join_full_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_large_outer_join_avoids_full_outer_merge(spark, sides):
+    left, right = sides
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = join_tables(left, right, "k", how="full", broadcast_rows=1)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "FullOuter" not in plan and "LeftOuter" in plan and "LeftAnti" in plan
+        plain = left.join(right.toDF("k_right", "name_right", "v"), F.col("k") == F.col("k_right"), "full")
+        assert sorted(out.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
