@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(a: DataFrame, b: DataFrame, by_position: bool = False) -> DataFrame:
+def union_all(a: DataFrame, b: DataFrame, by_position: bool = False,
+              allow_missing: bool = False) -> DataFrame:
     """Every row of ``a`` and of ``b``, duplicates kept, in ``a``'s column order.
 
     Columns are matched by name unless ``by_position``; Spark widens numeric types where
-    the sides differ (``bigint`` with ``double`` gives ``double``).
+    the sides differ (``bigint`` with ``double`` gives ``double``). ``allow_missing`` fills
+    a column one side lacks with nulls, as happens when a JSON batch with schema inference
+    never mentions a field that is null in all of its records.
     """
     if by_position:
         return a.union(b)
-    return a.unionByName(b).select(*[F.col(f"`{c}`") for c in a.columns])
+    both = a.unionByName(b, allowMissingColumns=allow_missing)
+    return both.select(*[F.col(f"`{c}`") for c in a.columns])
 
 
 def distinct_values(df: DataFrame, *cols: str) -> DataFrame:

@@ -160,3 +160,10 @@ def test_large_outer_join_avoids_full_outer_merge(spark, sides):
         assert sorted(out.collect(), key=repr) == sorted(plain.collect(), key=repr)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_union_allows_missing_columns(spark):
+    a = spark.createDataFrame([(1.5, "x")], "v double, n string")
+    b = spark.createDataFrame([("y",)], "n string")
+    got = union_all(a, b, allow_missing=True).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted([(1.5, "x"), (None, "y")], key=repr)
