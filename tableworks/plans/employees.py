@@ -223,6 +223,30 @@ def store_employee_tables(spark: SparkSession, tables: dict[str, DataFrame], dat
     return out
 
 
+def employee_tables_from_database(spark: SparkSession, url: str, schema: str | None = None,
+                                  num_partitions: int = 32, **options) -> dict[str, DataFrame]:
+    """The six employee tables read from a relational database; the emp_no-keyed ones
+    are read in parallel ranges of emp_no, the small departments table in one read."""
+    from tableworks.sources.jdbc import read_jdbc_table, read_partitioned
+
+    tables = {}
+    for name in EMPLOYEE_TABLES:
+        if name in EMPLOYEE_BUCKET_KEYS:
+            tables[name] = read_partitioned(spark, url, name, "emp_no", num_partitions, schema, **options)
+        else:
+            tables[name] = read_jdbc_table(spark, url, name, schema=schema, **options)
+    return tables
+
+
+def best_paying_department_from_database(spark: SparkSession, url: str, schema: str | None = None,
+                                         lo: dt.date = HIRED_AFTER, hi: dt.date = HIRED_BEFORE,
+                                         **options) -> DataFrame:
+    """The best-paying department computed over the employee tables of a database. The
+    hire-date bounds are pushed into the database's employees query."""
+    t = employee_tables_from_database(spark, url, schema, **options)
+    return best_paying_department(t["employees"], t["dept_emp"], t["salaries"], t["departments"], lo, hi)
+
+
 # ---- jobs over a data folder -------------------------------------------------------------
 
 def _t(spark, folder, name):

@@ -86,3 +86,24 @@ def transfer_tables(spark: SparkSession, url: str, table_names: list[str],
         counts.append(table.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionAll, counts)
+
+
+def key_bounds(spark: SparkSession, url: str, table: str, key: str, schema: str | None = None,
+               **options) -> tuple[int | None, int | None]:
+    """Smallest and largest value of a numeric column, computed by the database."""
+    bounds = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {qualified(table, schema)}) bounds"
+    opts = jdbc_options(url, bounds, **{k: v for k, v in options.items()
+                                        if k in ("user", "password", "driver")})
+    row = spark.read.format("jdbc").options(**opts).load().first()
+    return (row["lo"], row["hi"]) if row is not None else (None, None)
+
+
+def read_partitioned(spark: SparkSession, url: str, table: str, key: str, num_partitions: int,
+                     schema: str | None = None, **options) -> DataFrame:
+    """A database table read over ``num_partitions`` parallel connections, split into
+    ranges of the numeric ``key`` between its smallest and largest value."""
+    lo, hi = key_bounds(spark, url, table, key, schema, **options)
+    if lo is None:
+        return read_jdbc_table(spark, url, table, schema=schema, **options)
+    return read_jdbc_table(spark, url, table, schema=schema, partition_column=key, lower_bound=int(lo),
+                           upper_bound=int(hi) + 1, num_partitions=num_partitions, **options)
