@@ -90,3 +90,23 @@ def test_managed_table_exists_fails_unless_replace(spark, scratch, sf001):
 def test_delta_without_library_fails_clearly(spark):
     with pytest.raises(RuntimeError, match="Delta Lake is not on the classpath"):
         catalog.check_format(spark, "delta")
+
+
+def test_describe_missing_table_fails(spark):
+    with pytest.raises(Exception):
+        catalog.describe_tables(spark, ["no_such_table_anywhere"])
+
+
+def test_drop_keeps_external_files_and_redeclare_reads_them(spark, sf001):
+    db = cj._own_database(spark, "dropdemo")
+    location = fresh_folder(spark, "persons-ext")
+    emps = spark.read.parquet(f"{sf001}/employees.parquet")
+    ext = cj.persons_external_copy(spark, emps, location, f"{db}.persons", f"{db}.persons_external")
+    before = sorted(ext.collect(), key=repr)
+    report = {r.table_name: (r.table_type, r.data_kept) for r in
+              catalog.drop_tables(spark, [f"{db}.persons", f"{db}.persons_external"]).collect()}
+    assert report == {f"{db}.persons": ("MANAGED", False), f"{db}.persons_external": ("EXTERNAL", True)}
+    assert not spark.catalog.tableExists(f"{db}.persons_external")
+    catalog.register_external(spark, f"{db}.persons_again", location, "csv", [("id", "BIGINT"), ("name", "STRING")],
+                              cj.DELIMITED_TABLE_OPTIONS)
+    assert sorted(spark.table(f"{db}.persons_again").collect(), key=repr) == before
