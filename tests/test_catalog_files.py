@@ -110,3 +110,12 @@ def test_drop_keeps_external_files_and_redeclare_reads_them(spark, sf001):
     catalog.register_external(spark, f"{db}.persons_again", location, "csv", [("id", "BIGINT"), ("name", "STRING")],
                               cj.DELIMITED_TABLE_OPTIONS)
     assert sorted(spark.table(f"{db}.persons_again").collect(), key=repr) == before
+
+
+def test_store_movies_twice_keeps_one_copy(spark, sf001, scratch):
+    movies = spark.read.parquet(f"{sf001}/movies.parquet")
+    cj.store_in_database(spark, movies, "movies", "twice_db", f"{scratch}/twice_db")
+    again = cj.store_in_database(spark, movies, "movies", "twice_db")
+    assert spark.catalog.currentDatabase() == "twice_db"
+    spark.catalog.setCurrentDatabase("default")
+    assert again.count() == movies.count()

@@ -58,3 +58,23 @@ def test_latest_per_key_combines_before_shuffle(spark):
     exchange = plan.index("Exchange hashpartitioning")
     assert "partial_max" in plan[exchange:], plan
     assert "Window" not in plan
+
+
+def test_typed_load_fails_on_bad_type_and_ignores_unknown_fields(spark):
+    import pytest
+    from tableworks.plans.exports import typed_load_with_copy
+    # Made-up car records for the test.
+    good = _stage(spark, ['{"Name":"a car","Cylinders":4,"extra":"ignored"}', '{"Name":"b car"}'])
+    out = typed_load_with_copy(spark, good, fresh_folder(spark, "typed-copy"))
+    assert sorted(r.Name for r in out.collect()) == ["a car", "b car"]
+    assert "extra" not in out.columns and out.where("Cylinders = 4").count() == 1
+    bad = _stage(spark, ['{"Name":"a car","Cylinders":"four"}'])
+    with pytest.raises(Exception):
+        typed_load_with_copy(spark, bad, fresh_folder(spark, "typed-copy-bad"))
+
+
+def test_single_quotes_keep_double_quote(spark):
+    from tableworks.schemas import CAR_SCHEMA
+    path = _stage(spark, ["{'Name': 'say \"hi\"', 'Cylinders': 4}", '{"Name": "plain", "Cylinders": 6}'])
+    rows = read_json(spark, path, CAR_SCHEMA, mode="FAILFAST", allow_single_quotes=True).collect()
+    assert sorted((r.Name, r.Cylinders) for r in rows) == [("plain", 6), ('say "hi"', 4)]
