@@ -69,3 +69,16 @@ def test_delta_sink_without_library_fails_clearly(spark):
         ingest_files(spark, f"{work}/landing", DEVICE_STATUS_SCHEMA, f"{work}/t", f"{work}/c", table_format="delta")
     with pytest.raises(RuntimeError, match="Delta Lake is not on the classpath"):
         follow_table(spark, f"{work}/src", f"{work}/sink", f"{work}/c2", sink_format="delta")
+
+
+def test_follow_table_without_rewrites_is_exact(spark):
+    work = fresh_folder(spark, "follow-exact")
+    source, sink, ckpt = f"{work}/source", f"{work}/sink", f"{work}/ckpt"
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
+    first = [(1, "a"), (1, "a"), (2, None)]
+    spark.createDataFrame(first, schema).write.parquet(source)
+    follow_table(spark, source, sink, ckpt, schema=schema)
+    spark.createDataFrame([(3, "c"), (1, "a")], schema).write.mode("append").parquet(source)
+    follow_table(spark, source, sink, ckpt, schema=schema)
+    got = sorted((tuple(r) for r in read_stream_table(spark, sink).collect()), key=repr)
+    assert got == sorted(first + [(3, "c"), (1, "a")], key=repr)
