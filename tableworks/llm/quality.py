@@ -118,7 +118,9 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def keep_prose(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows that pass all rules, with their columns as they are."""
-    return measure(docs, text_column).where("kept").select("row.*")
+    # A filter would be pushed below the measuring projections and repeat their work for each
+    # use of a column; exploding no or one row isn't.
+    return measure(docs, text_column).select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
 
 
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
