@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation as sample covariance over the product of sample deviations.
 
-    Null with fewer than two rows or when either column is constant (zero deviation),
-    and clamped into [-1, 1] against rounding.
+    Null with fewer than two rows or when either column is constant, and clamped into
+    [-1, 1] against rounding. Constancy is read off the extremes: merging partitions leaves
+    rounding noise in a constant column's deviation.
     """
     sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-    r = F.when((sx == 0) | (sy == 0), F.lit(None)).otherwise(F.covar_samp(x, y) / (sx * sy))
+    r = F.when((F.min(x) == F.max(x)) | (F.min(y) == F.max(y)), F.lit(None)).otherwise(F.covar_samp(x, y) / (sx * sy))
     # least/greatest would skip a null, so clamp with when.
     return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
 
@@ -43,8 +44,12 @@ SKETCH_LG_K = 12
 
 
 def distinct_sketch(df: DataFrame, col: str, lg_k: int = SKETCH_LG_K, name: str = "sketch") -> DataFrame:
-    """One row holding a mergeable HyperLogLog sketch of the non-null values of ``col``."""
-    return df.agg(F.hll_sketch_agg(F.col(col), lg_k).alias(name))
+    """One row holding a mergeable HyperLogLog sketch of the non-null values of ``col``.
+
+    Values are hashed first, since a sketch of strings passes over empty ones.
+    """
+    value = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return df.agg(F.hll_sketch_agg(value, lg_k).alias(name))
 
 
 def merge_sketches(sketches: list[DataFrame], name: str = "sketch") -> DataFrame:

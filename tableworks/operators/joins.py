@@ -1,17 +1,11 @@
-"""Joins with predictable output columns and a size-checked broadcast.
-
-A join against a small dimension (such as twelve departments) should never shuffle the
-large side: when the dimension holds at most ``broadcast_rows`` rows (checked with a
-bounded count) it is broadcast. The check runs the right side's plan, so it is meant for
-dimension scans; for a right side that is itself an expensive result, pass
-``broadcast_rows=None`` and adaptive execution decides from the sizes it measures at run
-time, without computing anything twice.
-
-Right and full outer joins cannot broadcast the preserved side, so they are rewritten as a
-left (or inner) join plus the right rows whose key the left side never has. With a small
-right side a skewed key on the large side then costs nothing; beyond the bound adaptive
-execution can split skewed partitions of the left join, which it cannot do for a full
-outer join, and the distinct left keys used for the remainder cannot be skewed.
+"""Joins with predictable output columns.
+
+Spark picks each join's strategy from the sizes it knows or measures at run time: a small
+dimension is broadcast, other sides are shuffled and skewed partitions split.
+
+Right and full outer joins can't be split that way, so they are rewritten as an inner (or
+left) join plus the right rows whose key the left side never has; the distinct left keys
+used for that remainder can't be skewed.
 """
 
 from __future__ import annotations
@@ -22,15 +16,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast to every executor; beyond it a shuffle join is used.
-BROADCAST_ROWS = 500_000
-
-
-def at_most_rows(df: DataFrame, limit: int) -> bool:
-    """Whether ``df`` has at most ``limit`` rows, reading no more than ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def _suffix_right(left: DataFrame, right: DataFrame, suffix: str) -> tuple[DataFrame, dict[str, str]]:
     taken = set(left.columns)
     renames = {}
@@ -50,7 +35,7 @@ def _condition(left_on: list[str], right_on: list[str]) -> Column:
 
 def join_tables(left: DataFrame, right: DataFrame, left_on: list[str] | str,
                 right_on: list[str] | str | None = None, how: str = "inner",
-                suffix: str = "_right", broadcast_rows: int | None = BROADCAST_ROWS) -> DataFrame:
+                suffix: str = "_right") -> DataFrame:
     """Equi-join on ``left_on = right_on``; null keys never match.
 
     Output: the left columns, then (except for semi and anti joins) the right columns, a
@@ -64,38 +49,28 @@ def join_tables(left: DataFrame, right: DataFrame, left_on: list[str] | str,
     right2, renames = _suffix_right(left, right, suffix)
     keys = [renames[k] for k in right_on]
     cond = _condition(left_on, keys)
-    small = broadcast_rows is not None and at_most_rows(right2, broadcast_rows)
     if how in ("inner", "left", "left_semi", "left_anti"):
-        return left.join(F.broadcast(right2) if small else right2, cond, how)
+        return left.join(right2, cond, how)
     if how not in ("right", "full"):
         raise ValueError(f"unsupported join type {how!r}")
     # Right and full joins become a left (or inner) join plus the right rows whose key the
     # left side never has. Adaptive execution can split skewed partitions of a left or
     # inner join but not of a full outer join, and the distinct left keys cannot be skewed.
-    side = F.broadcast(right2) if small else right2
-    matched = left.join(side, cond, "left" if how == "full" else "inner")
-    left_keys = left.select(*[F.col(f"`{k}`") for k in left_on])
-    if small:
-        # Only keys that occur on the right matter: at most one per right row.
-        left_keys = left_keys.join(F.broadcast(right2.select(*[F.col(f"`{k}`") for k in keys])),
-                                   cond, "left_semi")
-    seen = left_keys.distinct()
-    lonely = right2.join(F.broadcast(seen) if small else seen, _condition(left_on, keys), "left_anti")
+    matched = left.join(right2, cond, "left" if how == "full" else "inner")
+    seen = left.select(*[F.col(f"`{k}`") for k in left_on]).distinct()
+    lonely = right2.join(seen, _condition(left_on, keys), "left_anti")
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
     lonely = lonely.select(*nulls, *[F.col(f"`{c}`") for c in right2.columns])
     return matched.unionByName(lonely)
 
 
-def join_using(left: DataFrame, right: DataFrame, keys: list[str] | str, how: str = "inner",
-               broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_using(left: DataFrame, right: DataFrame, keys: list[str] | str, how: str = "inner") -> DataFrame:
     """Join on columns both sides share by name; each key appears once, first."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    small = at_most_rows(right, broadcast_rows)
-    return left.join(F.broadcast(right) if small else right, keys, how)
+    return left.join(right, keys, how)
 
 
-def join_array_members(left: DataFrame, array_col: str, right: DataFrame, right_key: str,
-                       broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_array_members(left: DataFrame, array_col: str, right: DataFrame, right_key: str) -> DataFrame:
     """Pairs each left row with each right row whose key is an element of the left array.
 
     Equivalent to joining on ``array_contains(array_col, right_key)``, but planned as an
@@ -104,6 +79,4 @@ def join_array_members(left: DataFrame, array_col: str, right: DataFrame, right_
     """
     member = "__member"
     exploded = left.withColumn(member, F.explode(F.array_distinct(F.col(array_col))))
-    small = at_most_rows(right, broadcast_rows)
-    side = F.broadcast(right) if small else right
-    return exploded.join(side, F.col(member) == right[right_key], "inner").drop(member)
+    return exploded.join(right, F.col(member) == right[right_key], "inner").drop(member)

@@ -39,13 +39,14 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 def product_order_reach(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per catalog product, over each order's current version: the number of orders whose
     basket holds it and the number of units (repeats in a basket count)."""
+    orders = orders.select("order_id", "updated_at", "status", "product_ids")
     items = latest_orders(orders).select("order_id", F.explode("product_ids").alias("product_id"))
     counts = items.groupBy("product_id").agg(
         F.count_distinct("order_id").alias("n_orders"), F.count(F.lit(1)).alias("units"))
     # The counts hold at most one row per basket id; adaptive execution sees that size at
     # run time and broadcasts them, so the basket aggregation runs once.
     reach = join_tables(products.select("product_id", "product_name"), counts, "product_id",
-                        how="left", broadcast_rows=None)
+                        how="left")
     return reach.select("product_id", "product_name",
                         F.coalesce("n_orders", F.lit(0)).alias("n_orders"),
                         F.coalesce("units", F.lit(0)).alias("units"))

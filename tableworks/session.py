@@ -34,6 +34,13 @@ def _strip_trailing_slash(path: str) -> str:
     return path[:-1] if path.endswith("/") and len(path) > 1 else path
 
 
+def check_shared(master: str, folder: str) -> None:
+    """Refuse a folder on the local disk where executors run on other machines."""
+    if not master.startswith("local") and (folder.startswith("file:") or "://" not in folder and folder.startswith("/")):
+        raise ValueError(f"{folder} is a local folder, which the executors of {master} don't share; "
+                         "name a shared one in spark.checkpoint.dir")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which must be visible to every executor."""
     sc = spark.sparkContext
@@ -44,6 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = _strip_trailing_slash(warehouse) + "/_checkpoints"
+        check_shared(sc.master, configured)
     sc.setCheckpointDir(configured)
     return _strip_trailing_slash(sc.getCheckpointDir() or configured)
 

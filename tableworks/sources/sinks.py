@@ -6,7 +6,10 @@ write scales with the number of partitions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -59,14 +62,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error",
         writer.save(path)
 
 
+def _marked_strings(df: DataFrame, marker: str, pattern: str, replacement: str) -> DataFrame:
+    """Rewrite the text values that look like the null marker, with any backslashes before it."""
+    look = pattern.format(re.escape(marker))
+    return df.select(*[
+        F.regexp_replace(F.col(f"`{f.name}`"), look, replacement).alias(f.name) if isinstance(f.dataType, T.StringType)
+        else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = True,
                     mode: str = "error", null_marker: str = TEXT_NULL_MARKER) -> None:
     """Delimited text that reads back losslessly with :func:`read_delimited`.
 
     Values keep leading and trailing spaces; values holding the separator, a quote or a
     line break are quoted, quotes doubled; null is written as ``null_marker`` and an empty
-    string as ``""``, so the two stay distinct.
+    string as ``""``, so the two stay distinct. A text that is the marker itself gets a
+    backslash in front, which reading takes off again.
     """
+    df = _marked_strings(df, null_marker, r"\A(\\*{})\z", r"\\$1")
     (df.write.mode(_mode(mode))
        .option("sep", sep).option("header", str(header).lower())
        .option("quote", '"').option("escape", '"')
@@ -78,13 +91,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Tr
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
                    header: bool = True, null_marker: str = TEXT_NULL_MARKER) -> DataFrame:
     """Reads what :func:`write_delimited` wrote, values with line breaks included."""
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .option("sep", sep).option("header", str(header).lower())
             .option("quote", '"').option("escape", '"')
             .option("nullValue", null_marker).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("multiLine", "true").option("mode", "FAILFAST")
             .csv(path))
+    return _marked_strings(rows, null_marker, r"\A\\(\\*{})\z", "$1")
 
 
 def save_with_mode(df: DataFrame, path: str, mode: str, fmt: str = "json") -> bool:

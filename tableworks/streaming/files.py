@@ -7,14 +7,15 @@ checkpoint takes every file exactly once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tableworks.sources.catalog import check_format
 
-STREAM_TIMEOUT_S = 7200
-
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json",
                 max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
@@ -32,14 +33,14 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 
 def run_available(writer: DataStreamWriter, path: str | None = None,
-                  timeout_s: int = STREAM_TIMEOUT_S) -> StreamingQuery:
+                  timeout_s: int | None = None) -> StreamingQuery:
     """Runs a stream over everything available now, in as many batches as its rate
-    limits ask, and waits for it to finish. A stream still running at the timeout is
-    stopped and reported; a failed stream re-raises its error."""
+    limits ask, and waits for it to finish, however long that takes. A stream still running
+    at a given timeout is stopped and reported; a failed stream re-raises its error."""
     writer = writer.trigger(availableNow=True)
     query = writer.start(path) if path is not None else writer.start()
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.id} did not finish within {timeout_s}s")
     error = query.exception()
@@ -51,7 +52,7 @@ def run_available(writer: DataStreamWriter, path: str | None = None,
 def ingest_files(spark: SparkSession, landing: str, schema: T.StructType, target: str,
                  checkpoint: str, max_files_per_trigger: int | None = 1, fmt: str = "json",
                  table_format: str = "parquet", columns: list[str] | None = None,
-                 timeout_s: int = STREAM_TIMEOUT_S) -> StreamingQuery:
+                 timeout_s: int | None = None) -> StreamingQuery:
     """Appends the records of every file landed in ``landing`` to the table at ``target``.
 
     The default admits one file per micro-batch. Restarting with the same ``checkpoint``
@@ -68,6 +69,27 @@ def ingest_files(spark: SparkSession, landing: str, schema: T.StructType, target
     return run_available(writer, target, timeout_s)
 
 
+def ingest_lanes(spark: SparkSession, landing: str, lanes: int, schema: T.StructType, target: str,
+                 checkpoint: str, **options) -> None:
+    """Ingest ``landing``'s sub-folders ``lane=0``, ``lane=1``, ... side by side.
+
+    A stream that takes one file per batch spends most of its time on starting and
+    committing batches; several of them share that time. Each lane has its own checkpoint
+    and its own sub-folder of ``target``, so restarts resume every lane by itself. The
+    other arguments are those of :func:`ingest_files`.
+    """
+    with ThreadPoolExecutor(lanes) as pool:
+        runs = [pool.submit(ingest_files, spark, f"{landing}/lane={k}", schema, f"{target}/lane={k}",
+                            f"{checkpoint}/lane={k}", **options) for k in range(lanes)]
+        for run in runs:
+            run.result()
+
+
+def read_lanes(spark: SparkSession, target: str, lanes: int, table_format: str = "parquet") -> DataFrame:
+    """The rows that all lanes committed."""
+    return reduce(DataFrame.unionByName, [read_stream_table(spark, f"{target}/lane={k}", table_format) for k in range(lanes)])
+
+
 def read_stream_table(spark: SparkSession, target: str, table_format: str = "parquet") -> DataFrame:
     """The rows a file-sink stream committed to ``target``.
 

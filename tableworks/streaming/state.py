@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tableworks.operators.latest import pick_per_key
 from tableworks.session import hadoop_path
-from tableworks.streaming.files import STREAM_TIMEOUT_S, run_available
+from tableworks.streaming.files import run_available
 
 _PREFIX = "v="
 
@@ -62,11 +62,19 @@ def upsert_batch(batch: DataFrame, batch_id: int, state: str, keys: list[str],
 
 def upsert_stream(stream: DataFrame, state: str, checkpoint: str, keys: list[str],
                   order: list[Column | str], latest: bool = True,
-                  timeout_s: int = STREAM_TIMEOUT_S):
+                  timeout_s: int | None = None):
     """Keeps ``state`` equal to one row per key over everything the stream has emitted:
     the row with the greatest (``latest``) or least ``order`` tuple."""
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, batch_id, state, keys, order, latest)
+        written.append(batch_id)
+        # A replayed batch starts from the version before its own, so two are kept. Only
+        # versions that this run wrote are removed.
+        while len(written) > 2:
+            fs, old = hadoop_path(batch.sparkSession, _version_path(state, written.pop(0)))
+            fs.delete(old, True)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return run_available(writer, None, timeout_s)

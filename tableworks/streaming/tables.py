@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tableworks.sources.catalog import check_format
-from tableworks.streaming.files import STREAM_TIMEOUT_S, run_available
+from tableworks.streaming.files import run_available
 
 PROGRESS_SCHEMA = "batch_id bigint, num_input_rows bigint"
 
@@ -38,7 +38,7 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 def follow_table(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  schema: T.StructType | None = None, fmt: str = "parquet",
-                 sink_format: str = "parquet", timeout_s: int = STREAM_TIMEOUT_S) -> StreamingQuery:
+                 sink_format: str = "parquet", timeout_s: int | None = None) -> StreamingQuery:
     """Appends every row the source table emits to ``sink``, resuming from ``checkpoint``."""
     sink_format = check_format(spark, sink_format)
     stream = table_stream(spark, source, schema, fmt)
@@ -49,13 +49,19 @@ def follow_table(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 def console_monitor(spark: SparkSession, source: str, checkpoint: str,
                     schema: T.StructType | None = None, fmt: str = "parquet",
-                    num_rows: int = 20, timeout_s: int = STREAM_TIMEOUT_S) -> DataFrame:
-    """Prints up to ``num_rows`` rows of each micro-batch of new rows to the console and
-    returns the input row count of every batch it ran."""
-    stream = table_stream(spark, source, schema, fmt)
-    writer = (stream.writeStream.format("console").outputMode("append")
-              .option("numRows", str(num_rows)).option("truncate", "false")
-              .option("checkpointLocation", checkpoint))
-    query = run_available(writer, None, timeout_s)
-    rows = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
+                    timeout_s: int | None = None) -> DataFrame:
+    """Prints every row of each micro-batch of new rows to the console, and returns the row
+    count of every batch it ran. The driver holds one partition of a batch at a time."""
+    counts = []
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+        count = 0
+        for row in batch.toLocalIterator():
+            print(*row, sep=" | ")
+            count += 1
+        counts.append((batch_id, count))
+
+    writer = table_stream(spark, source, schema, fmt).writeStream.foreachBatch(show)
+    run_available(writer.option("checkpointLocation", checkpoint), None, timeout_s)
+    return spark.createDataFrame(counts, PROGRESS_SCHEMA)

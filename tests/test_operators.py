@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tableworks.operators.joins import at_most_rows, join_array_members, join_tables, join_using
+from tableworks.operators.aggregates import approx_distinct, correlation
+from tableworks.operators.joins import join_array_members, join_tables, join_using
 from tableworks.operators.latest import first_per_key, latest_per_key
 from tableworks.operators.ordering import preview
 from tableworks.operators.setops import union_all
@@ -22,12 +23,11 @@ def sides(spark):
     return left, right
 
 
-@pytest.mark.parametrize("small", [True, False])
 @pytest.mark.parametrize("how,count", [("inner", 4), ("left", 5), ("right", 6), ("full", 7),
                                        ("left_semi", 4), ("left_anti", 1)])
-def test_join_counts_and_columns(spark, sides, how, count, small):
+def test_join_counts_and_columns(spark, sides, how, count):
     left, right = sides
-    out = join_tables(left, right, "k", how=how, broadcast_rows=100 if small else 1)
+    out = join_tables(left, right, "k", how=how)
     assert out.count() == count
     if how in ("left_semi", "left_anti"):
         assert out.columns == left.columns
@@ -39,7 +39,7 @@ def test_join_counts_and_columns(spark, sides, how, count, small):
 
 def test_full_join_rows_match_plain_join(spark, sides):
     left, right = sides
-    ours = join_tables(left, right, "k", how="full", broadcast_rows=100)
+    ours = join_tables(left, right, "k", how="full")
     plain = left.join(right.toDF("k_right", "name_right", "v"), F.col("k") == F.col("k_right"), "full")
     assert sorted(ours.collect(), key=repr) == sorted(plain.collect(), key=repr)
 
@@ -72,9 +72,14 @@ def test_array_members_plan_has_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_at_most_rows(spark):
-    df = spark.range(10)
-    assert at_most_rows(df, 10) and not at_most_rows(df, 9)
+def test_building_a_join_starts_no_job(spark, sides):
+    left, right = sides
+    spark.sparkContext.setJobGroup("join-plans", "")
+    for how in ("inner", "full", "left_anti"):
+        join_tables(left, right, "k", how=how)
+    join_using(left, right.drop("name"), "k")
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("join-plans") == []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_latest_and_first_per_key(spark):
@@ -146,14 +151,14 @@ def test_employee_plans_stay_jvm_side(spark, sf001, job):
 def test_department_joins_broadcast_small_side(spark, sf001):
     from tableworks.plans import employees
     plan = employees.dept_join_full_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan and "FullOuter" not in plan
 
 
 def test_large_outer_join_avoids_full_outer_merge(spark, sides):
     left, right = sides
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        out = join_tables(left, right, "k", how="full", broadcast_rows=1)
+        out = join_tables(left, right, "k", how="full")
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "FullOuter" not in plan and "LeftOuter" in plan and "LeftAnti" in plan
         plain = left.join(right.toDF("k_right", "name_right", "v"), F.col("k") == F.col("k_right"), "full")
@@ -167,3 +172,14 @@ def test_union_allows_missing_columns(spark):
     b = spark.createDataFrame([("y",)], "n string")
     got = union_all(a, b, allow_missing=True).collect()
     assert sorted((tuple(r) for r in got), key=repr) == sorted([(1.5, "x"), (None, "y")], key=repr)
+
+
+def test_constant_column_has_no_correlation(spark):
+    # Seven partitions of one value: their merged deviation is not exactly zero.
+    df = spark.range(70).repartition(7).selectExpr("7.3D AS a", "CAST(id AS DOUBLE) AS b")
+    assert correlation(df, "a", "b").first()[0] is None
+
+
+def test_empty_strings_count_as_a_value(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("c",), (None,)], "c string")
+    assert approx_distinct(df, "c").first()[0] == 4
