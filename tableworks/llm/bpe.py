@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableworks.llm.batches import by_size, list_array
-from tableworks.llm.vocabulary import WordEncoder, tokenizer_file
+from tableworks.llm.vocabulary import WordEncoder, cut, line_starts, tokenizer_file
 from tableworks.tables import read_table
 
 _NO_PAIR = np.iinfo(np.int64).max
@@ -95,14 +95,15 @@ def _merge(symbols: np.ndarray, table: MergeTable) -> np.ndarray:
             tree[owner, changed] = np.minimum(tree[owner, 2 * changed], tree[owner, 2 * changed + 1])
 
 
-def encode_pieces(pieces: list[str], table: MergeTable) -> list[np.ndarray]:
+def encode_pieces(pieces: list[str], table: MergeTable) -> list[bytes]:
     """The token ids of each piece, a non-empty string in the vocabulary's alphabet."""
-    lengths = np.array([len(p) for p in pieces])
+    lengths = np.array([len(p) for p in pieces], np.int64)
     widths = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(int)
-    found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(pieces)
+    found = [b""] * len(pieces)
     for width in np.unique(widths).tolist():
         group = np.flatnonzero(widths == width)
-        for part in np.array_split(group, -(-len(group) * width // _LEAVES)):
+        step = max(1, _LEAVES // width)
+        for part in (group[k:k + step] for k in range(0, len(group), step)):
             letters = np.frombuffer("".join(pieces[i] for i in part).encode("utf-32-le"), "<u4")
             ends = np.cumsum(lengths[part])
             ids = table.inner[letters]
@@ -111,8 +112,8 @@ def encode_pieces(pieces: list[str], table: MergeTable) -> list[np.ndarray]:
             symbols[np.arange(width) < lengths[part, None]] = ids
             symbols = _merge(symbols, table)
             kept = symbols >= 0
-            for i, row in zip(part, np.split(symbols[kept], np.cumsum(kept.sum(axis=1))[:-1])):
-                found[i] = row
+            for i, own in zip(part.tolist(), cut(symbols[kept], kept.sum(axis=1))):
+                found[i] = own
     return found
 
 
@@ -122,24 +123,37 @@ def _encoder(definition: str) -> WordEncoder:
     parts, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
     model = parts["model"]
     table = MergeTable(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-    special = {t["content"]: np.array([t["id"]]) for t in parts["added_tokens"]}
+    special = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in parts["added_tokens"]}
     borders = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
 
-    def encode_words(words: list[str]) -> list[np.ndarray]:
-        split = []
+    def split(words: list[str]) -> list[list[str]]:
+        """The pieces of each word. White space parts words, so many are split as one text."""
+        normal = tokenizer.normalizer.normalize_str("\n".join(words)).split(" ")
+        if len(normal) != len(words):  # one of them holds other white space
+            half = len(words) // 2
+            if half:
+                return split(words[:half]) + split(words[half:])
+            normal = [" ".join(normal)]
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(normal))
+        word = np.searchsorted(line_starts(normal), [at for _, (at, _) in pieces], side="right") - 1
+        found: list[list[str]] = [[] for _ in words]
+        for k, (piece, _) in zip(word.tolist(), pieces):
+            found[k].append(piece)
+        return found
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        plain = [word for word in words if "<" not in word or not borders.search(word)]
+        pieces = {}
+        for start in range(0, len(plain), 4096):
+            part = plain[start:start + 4096]
+            pieces.update(zip(part, split(part)))
         for word in words:
-            pieces = []
-            for part in borders.split(word) if "<" in word else [word]:
-                if part in special:
-                    pieces.append(part)
-                elif part:
-                    part = tokenizer.normalizer.normalize_str(part)
-                    pieces += [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(part)]
-            split.append(pieces)
-        new = list({p for pieces in split for p in pieces} - special.keys())
+            if word not in pieces:
+                parts = [[part] if part in special else split([part])[0] for part in borders.split(word) if part]
+                pieces[word] = [piece for part in parts for piece in part]
+        new = list({piece for own in pieces.values() for piece in own} - special.keys())
         known = special | dict(zip(new, encode_pieces(new, table)))
-        empty = np.zeros(0, np.int64)
-        return [known[p[0]] if len(p) == 1 else np.concatenate([empty, *(known[x] for x in p)]) for p in split]
+        return [b"".join(map(known.__getitem__, pieces[word])) for word in words]
 
     return WordEncoder(encode_words)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableworks.llm.batches import by_size, list_array
-from tableworks.llm.vocabulary import WordEncoder, tokenizer_file
+from tableworks.llm.vocabulary import WordEncoder, cut, line_starts, tokenizer_file
 from tableworks.session import fresh_folder
 from tableworks.tables import read_table
 
@@ -76,8 +76,19 @@ def _encoder(definition: str) -> WordEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordEncoder(lambda words: [np.array(x.ids, np.int64) for x in tokenizer.encode_batch_fast(
-        words, add_special_tokens=False)])
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Encode many words as one text; a token belongs to the word that it begins in."""
+        found = []
+        for start in range(0, len(words), 4096):
+            part = words[start:start + 4096]
+            encoding = tokenizer.encode(" ".join(part), add_special_tokens=False)
+            begins = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
+            word = np.searchsorted(line_starts(part), begins, side="right") - 1
+            found += cut(np.array(encoding.ids, np.int64), np.bincount(word, minlength=len(part)))
+        return found
+
+    return WordEncoder(encode_words)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,

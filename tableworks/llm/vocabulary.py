@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Words that a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -20,10 +20,21 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def cut(ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Concatenated ids as one string of 32-bit integers for each length."""
+    data, ends = ids.astype("<i4").tobytes(), np.cumsum(lengths) * 4
+    return [data[a:b] for a, b in zip((ends - 4 * lengths).tolist(), ends.tolist())]
+
+
+def line_starts(words: list[str]) -> np.ndarray:
+    """Where each word begins when they are joined by one character."""
+    return np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
+
+
 class WordEncoder:
-    """Encodes texts through ``encode_words``, which gives the ids of each new word."""
+    """Encodes texts through ``encode_words``, which gives each new word's ids as 32-bit integers."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[np.ndarray]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
         self.encode_words = encode_words
         self.known: dict[bytes, bytes] = {}
 
@@ -35,7 +46,6 @@ class WordEncoder:
         known = self.known
         new = list({word for words in split for word in words if word not in known})
         if new:
-            known.update(zip(new, (ids.astype("<i4").tobytes()
-                                   for ids in self.encode_words([word.decode() for word in new]))))
+            known.update(zip(new, self.encode_words([word.decode() for word in new])))
         ids = [b"".join(map(known.__getitem__, words)) for words in split]
         return np.frombuffer(b"".join(ids), "<i4"), np.array([len(x) // 4 for x in ids], np.int64)
