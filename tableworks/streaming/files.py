@@ -7,13 +7,16 @@ checkpoint takes every file exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tableworks.session import hadoop_path
 from tableworks.sources.catalog import check_format
 
 
@@ -69,6 +72,27 @@ def ingest_files(spark: SparkSession, landing: str, schema: T.StructType, target
     return run_available(writer, target, timeout_s)
 
 
+_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_RENAMING_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+#: File systems whose renames are atomic, so that progress logs can be written by renaming.
+_ATOMIC_RENAME = ("file", "hdfs", "viewfs")
+
+
+@contextmanager
+def quick_checkpoints(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+    """Let streams started inside write their progress logs through the plain file system
+    interface, which is much quicker where the default one starts a shell for each file."""
+    fs, _ = hadoop_path(spark, checkpoint)
+    before = spark.conf.get(_CHECKPOINT_MANAGER, None)
+    if before is None and fs.getUri().getScheme() in _ATOMIC_RENAME:
+        spark.conf.set(_CHECKPOINT_MANAGER, _RENAMING_MANAGER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CHECKPOINT_MANAGER)
+
+
 def ingest_lanes(spark: SparkSession, landing: str, lanes: int, schema: T.StructType, target: str,
                  checkpoint: str, **options) -> None:
     """Ingest ``landing``'s sub-folders ``lane=0``, ``lane=1``, ... side by side.
@@ -78,7 +102,7 @@ def ingest_lanes(spark: SparkSession, landing: str, lanes: int, schema: T.Struct
     and its own sub-folder of ``target``, so restarts resume every lane by itself. The
     other arguments are those of :func:`ingest_files`.
     """
-    with ThreadPoolExecutor(lanes) as pool:
+    with quick_checkpoints(spark, checkpoint), ThreadPoolExecutor(lanes) as pool:
         runs = [pool.submit(ingest_files, spark, f"{landing}/lane={k}", schema, f"{target}/lane={k}",
                             f"{checkpoint}/lane={k}", **options) for k in range(lanes)]
         for run in runs:
