@@ -80,10 +80,10 @@ def _encoder(definition: str) -> WordEncoder:
     def encode_words(words: list[str]) -> list[bytes]:
         """Encode many words as one text; a token belongs to the word that it begins in."""
         found = []
-        for start in range(0, len(words), 4096):
-            part = words[start:start + 4096]
+        for start in range(0, len(words), 256):
+            part = words[start:start + 256]
             encoding = tokenizer.encode(" ".join(part), add_special_tokens=False)
-            begins = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
+            begins = [begin for begin, _ in encoding.offsets]
             word = np.searchsorted(line_starts(part), begins, side="right") - 1
             found += cut(np.array(encoding.ids, np.int64), np.bincount(word, minlength=len(part)))
         return found

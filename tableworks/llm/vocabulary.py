@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -44,7 +45,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         known = self.known
-        new = list({word for words in split for word in words if word not in known})
+        new = list(set(chain.from_iterable(split)).difference(known))
         if new:
             known.update(zip(new, self.encode_words([word.decode() for word in new])))
         ids = [b"".join(map(known.__getitem__, words)) for words in split]
