@@ -1,10 +1,11 @@
 """Main text of web pages, by host-wide agreement on where it lies.
 
-Every page scores its containers by the prose directly in them and votes for the path of
-the best one. A path is the tags from the root with their classes, digits generalised, so
-pages of one template share it. Each page is then read again at its host's winning path; a
-page without such a container uses its own best one. Votes are counted per host and path
-before they are shuffled, so a host with most of the pages costs no more than others.
+Every page scores its containers by the prose directly in them, widens the best one to the
+whole article around it and votes for that path. A path is the tags from the root with their
+classes, digits generalised, so pages of one template share it. Each page is then read again
+at its host's winning path, widened where the page has much more text outside it; a page
+without such a container uses its own best one. Votes are counted per host and path before
+they are shuffled, so a host with most of the pages costs no more than others.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,17 @@ _CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer f
 _CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 
 
+class Block(NamedTuple):
+    path: str  #: of the container around the block
+    text: str
+    linked: int  #: characters in links
+    title: bool  #: whether it is a heading of the first level
+
+    @property
+    def prose(self) -> int:
+        return max(0, len(self.text) - 2 * self.linked)
+
+
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's step in a path, and whether it holds side matter."""
     words, first = set(), ""
@@ -48,10 +61,9 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
     return tag + first, tag in _ASIDE or tag not in ("html", "body", "article", "main") and not words.isdisjoint(_ASIDE_WORDS)
 
 
-def text_blocks(page: str) -> list[tuple[str, str, int]]:
-    """``(path, text, linked characters)`` of every block of a page that isn't side matter,
-    in page order. The path is that of the container around the block."""
-    blocks: list[tuple[str, str, int]] = []
+def text_blocks(page: str) -> list[Block]:
+    """Every block of a page that isn't side matter, in page order."""
+    blocks: list[Block] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether in side matter
     parts: list[str] = []
     linked = 0
@@ -63,7 +75,7 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
             at = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in _INLINE)
             # A paragraph or heading is the block itself, so its container is the element around it.
             holder = at - 1 if at and re.fullmatch("p|h[1-6]|li|pre|blockquote|td|th|dt|dd|figcaption", stack[at][0]) else at
-            blocks.append((stack[holder][1], text, linked))
+            blocks.append(Block(stack[holder][1], text, linked, stack[at][0] == "h1"))
         parts.clear()
         linked = 0
 
@@ -110,25 +122,54 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
     return blocks
 
 
-def best_path(blocks: list[tuple[str, str, int]]) -> tuple[str, int] | None:
+def _within(path: str, container: str) -> bool:
+    return f"{path}/".startswith(f"{container}/")
+
+
+def best_path(blocks: list[Block]) -> tuple[str, int] | None:
     """The container with most prose, and its score: characters that aren't links, counted
     in full for the container itself and by half for the one around it."""
     scores: dict[str, int] = defaultdict(int)
-    for path, text, linked in blocks:
-        prose = max(0, len(text) - 2 * linked)
-        scores[path] += 2 * prose
-        if path.count("/") > 2:
-            scores[path.rpartition("/")[0]] += prose
+    for block in blocks:
+        scores[block.path] += 2 * block.prose
+        if block.path.count("/") > 2:
+            scores[block.path.rpartition("/")[0]] += block.prose
     return max(((path, score) for path, score in scores.items()), key=lambda x: (x[1], x[0]), default=None)
 
 
-def text_at(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks in and below a path, one a line; below the best path if there are none."""
-    inside = [text for at, text, _ in blocks if path and (at == path or at.startswith(path + "/"))]
-    if not inside and blocks:
-        own = best_path(blocks)[0]
-        inside = [text for at, text, _ in blocks if at == own or at.startswith(own + "/")]
-    return "\n".join(inside)
+def whole_path(blocks: list[Block], path: str, usual: float = 0) -> str:
+    """The container of the whole article that a path is part of.
+
+    That is the outermost ``article`` or ``main`` around it, or else the lowest container
+    that has the page's title too. It is widened until no more than a tenth of the prose is
+    outside: of the page's, or of ``usual`` characters if that is more, so that a short
+    page's small print doesn't count as a part of its article.
+    """
+    steps = path.split("/")
+    outer = next((k for k, step in enumerate(steps) if step.partition(".")[0] in ("article", "main")), None)
+    if outer is not None:
+        path = "/".join(steps[:outer + 1])
+    else:
+        titles = {block.path for block in blocks if block.title}
+        while titles and not any(_within(title, path) for title in titles):
+            path = path.rpartition("/")[0]
+    prose: dict[str, int] = defaultdict(int)
+    for block in blocks:
+        prose[block.path] += block.prose
+    spare = max(usual, sum(prose.values())) / 10
+    while path and sum(size for at, size in prose.items() if not _within(at, path)) > spare:
+        path = path.rpartition("/")[0]
+    return path
+
+
+def text_at(blocks: list[Block], path: str | None, usual: float = 0) -> str:
+    """The blocks of the article at a path, one a line; of the best path's if there are none."""
+    if not blocks:
+        return ""
+    if path is None or not any(_within(block.path, path) for block in blocks):
+        path, usual = best_path(blocks)[0], 0
+    path = whole_path(blocks, path, usual)
+    return "\n".join(block.text for block in blocks if _within(block.path, path))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -144,24 +185,30 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1):
-            best = [best_path(text_blocks(page or "")) or (None, 0) for page in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([b[0] for b in best], pa.string()), pa.array([b[1] for b in best], pa.int64())],
-                ["host", "path", "score"])
-
-    votes = pages.select("host", "html").mapInArrow(vote, "host string, path string, score long").where("path is not null")
-    counted = votes.groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("score").alias("score"))
-    won = counted.groupBy("host").agg(F.max_by("path", F.struct("votes", "score", "path")).alias("path"))
+            paths, scores, prose = [], [], []
+            for page in batch.column(1).to_pylist():
+                blocks = text_blocks(page or "")
+                path, score = best_path(blocks) or (None, 0)
+                paths.append(path if path is None else whole_path(blocks, path))
+                scores.append(score)
+                prose.append(sum(block.prose for block in blocks))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string()), pa.array(scores, pa.int64()),
+                                              pa.array(prose, pa.int64())], ["host", "path", "score", "prose"])
+
+    votes = pages.select("host", "html").mapInArrow(vote, "host string, path string, score long, prose long").where("path is not null")
+    counted = votes.groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("score").alias("score"), F.avg("prose").alias("usual"))
+    best = F.struct("votes", "score", "path")
+    won = counted.groupBy("host").agg(F.max_by("path", best).alias("path"), F.max_by("usual", best).alias("usual"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 2):
-            texts = [text_at(text_blocks(page or ""), path)
-                     for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [text_at(text_blocks(page or ""), path, usual or 0)
+                     for page, path, usual in zip(*(column.to_pylist() for column in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     # Written first, the winners have a known size, by which Spark decides how to join them.
-    return pages.join(stored(won, "host-paths"), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return pages.join(stored(won, "host-paths"), "host", "left").select("page_id", "url", "html", "path", "usual").mapInArrow(
         read, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
 
 

@@ -19,6 +19,26 @@ def test_main_text_by_host_vote(spark):
         **{i: "Title\nOne & two three\nFourfive" for i in range(3)}, 7: "", 8: "", 9: "plain <text", 10: "cut <b"}
 
 
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    long, more = "A sentence of the article. " * 20, "Another part of it. " * 15
+    parts = f"<h1>Title</h1><p>Lead</p><div class=body><p>{long}</p></div>"
+    split = f"<div class=first><p>{long}</p></div><div class=second><p>{more}</p></div>"
+    bodies = {
+        "wrapped": f"<article>{parts}</article>", "plain": f"<div class=page>{parts}</div>",
+        "split": f"<article>{split}</article>", "apart": f"<div class=page>{split}</div>",
+        "articles": f"<main><article class=a><p>{long}</p></article><article class=b><p>{more}</p></article></main>",
+    }
+    legal = "<div class=legal>All rights reserved.</div>"
+    pages = [(f"{name}{k}", f"http://{name}.org/{k}", f"<body><nav>Home</nav>{body}{legal}</body>")
+             for name, body in bodies.items() for k in range(3)]
+    pages.append(("short", "http://wrapped.org/s", f"<body><article><p>Brief.</p></article>{legal}</body>"))
+    rows = html_text.extract_text(spark.createDataFrame(pages, "page_id string, url string, html string")).collect()
+    wrapped, both = f"Title\nLead\n{long.strip()}", f"{long.strip()}\n{more.strip()}"
+    expected = {"wrapped": wrapped, "plain": wrapped, "split": both, "apart": both, "articles": both}
+    assert {r.page_id: r.text for r in rows} == {
+        **{f"{name}{k}": text for name, text in expected.items() for k in range(3)}, "short": "Brief."}
+
+
 def test_url_rules(spark):
     urls = ["http://Example.ORG/es/1", "https://www.example.org/en/12?x#y", "http://example.org/en/2", "http://example.org",
             "http://a.com/fr/", "http://a.com/de/x", "http://notexample.org.net/es/", "http://ads-track.a.net/en/", "no address", None, None]
