@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.plans.orders import latest_orders
+from tableworks.session import fresh_folder
 from tableworks.tables import read_table
 
 
@@ -26,6 +27,43 @@ def order_sales_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     return totals.select(level.alias("level"), "month", "category", "n_orders", "units", "revenue")
 
 
+#: Lowest bits of a duration in microseconds that each histogram leaves undivided. Each has at most 1,024 bins a pair.
+_BIN_BITS = (50, 40, 30, 20, 10, 0)
+
+
+def _lower_medians(moves: DataFrame) -> DataFrame:
+    """``from_status``, ``to_status``, ``n_timed`` and ``middle``, the middle duration of every
+    pair of statuses, or the lower of the two middle ones.
+
+    Durations are counted in bins, and the bin with the middle rank is divided again until it
+    is a single value, so no task holds the durations of a pair.
+    """
+    pair = ["from_status", "to_status"]
+    running = Window.partitionBy(*pair).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found, above = None, 0
+    for bits in _BIN_BITS:
+        inside = moves.where("micros IS NOT NULL").withColumn("bin", F.shiftright("micros", bits))
+        if found is not None:
+            inside = inside.join(found, pair).where(F.shiftright("micros", above) == F.col("middle"))
+        counts = inside.groupBy(*pair, "bin").agg(F.count("*").alias("n"))
+        if found is None:
+            n_timed = F.sum("n").over(Window.partitionBy(*pair))
+            counts = counts.withColumn("n_timed", n_timed).withColumn("rank", F.expr("(n_timed + 1) div 2"))
+        else:
+            counts = counts.join(found.drop("middle"), pair)
+        counts = counts.withColumn("up_to", F.sum("n").over(running))
+        found = _stored(counts.where("up_to >= rank AND up_to - n < rank").select(
+            *pair, "n_timed", (F.col("rank") - F.col("up_to") + F.col("n")).alias("rank"), F.col("bin").alias("middle")), "middle-bins")
+        above = bits
+    return found.drop("rank")
+
+
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def order_stage_times(orders: DataFrame) -> DataFrame:
     """Number of moves and mean and median hours from each status to the next.
 
@@ -36,10 +74,17 @@ def order_stage_times(orders: DataFrame) -> DataFrame:
     by_time = Window.partitionBy("order_id").orderBy("updated_at", "status")
     stages = versions.withColumn("before", F.lag("status").over(by_time)).where("before IS NULL OR before <> status")
     moves = stages.withColumn("since", F.lag("updated_at").over(by_time)).where("before IS NOT NULL")
-    hours = (F.unix_micros("updated_at") - F.unix_micros("since")) / F.lit(3.6e9)
-    return moves.select(F.col("before").alias("from_status"), F.col("status").alias("to_status"), hours.alias("hours")).groupBy(
-        "from_status", "to_status").agg(F.count("*").alias("n_moves"), F.avg("hours").alias("avg_hours"),
-                                        F.median("hours").alias("median_hours"))
+    moves = _stored(moves.select(F.col("before").alias("from_status"), F.col("status").alias("to_status"),
+                                 (F.unix_micros("updated_at") - F.unix_micros("since")).alias("micros")), "order-moves")
+    hour = F.lit(3.6e9)
+    times = moves.join(_lower_medians(moves), ["from_status", "to_status"], "left").groupBy("from_status", "to_status").agg(
+        F.count("*").alias("n_moves"), F.avg(F.col("micros") / hour).alias("avg_hours"), F.first("n_timed").alias("n_timed"),
+        F.first("middle").alias("middle"), F.count_if(F.col("micros") <= F.col("middle")).alias("up_to"),
+        F.min(F.when(F.col("micros") > F.col("middle"), F.col("micros"))).alias("next"))
+    # Of an even number, the upper middle one equals the lower one or is the next larger duration.
+    upper = F.when(F.expr("up_to > n_timed div 2"), F.col("middle")).otherwise(F.col("next"))
+    return times.select("from_status", "to_status", "n_moves", "avg_hours",
+                        ((F.col("middle") / hour + upper / hour) / 2).alias("median_hours"))
 
 
 def order_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 
 from tableworks.plans import order_reports, payroll, settings_reports, stocks
@@ -25,6 +27,23 @@ def test_report_matches_sql(spark, request, job, sql, folder):
     assert_same_rows(job(spark, path), path, sql)
 
 
+def test_stage_times_have_exact_medians_in_bounded_memory(spark):
+    day = 86_400_000_000
+    durations = {"even": [5, 7, 900 * day, 901 * day], "odd": [3 * day, 3 * day + 1, 3 * day + 2], "equal": [4, 4, 4, 9],
+                 "apart": [1, 40 * day], "one": [0]}
+    rows = [(f"{name}{k}", at, status) for name, values in durations.items() for k, value in enumerate(values)
+            for at, status in ((0, "a"), (value, f"b {name}"))]
+    rows += [("untimed", None, "a"), ("untimed", 5, "b one")]
+    orders = spark.createDataFrame(rows, "order_id string, micros long, status string").selectExpr(
+        "order_id", "timestamp_micros(micros) AS updated_at", "status")
+    times = order_reports.order_stage_times(orders)
+    # Spark plans aggregates whose buffer grows with the group, such as its own median, as object aggregates.
+    assert "ObjectHashAggregate" not in times._jdf.queryExecution().executedPlan().toString()
+    found = {r.to_status[2:]: (r.n_moves, r.median_hours) for r in times.collect()}
+    assert found == {name: (len(values) + (name == "one"), pytest.approx(statistics.median(values) / 3.6e9, rel=1e-14))
+                     for name, values in durations.items()}
+
+
 def test_audit_writes_nothing_for_a_bad_rule(spark, tmp_path):
     rows = spark.range(3)
     with pytest.raises(Exception, match="nowhere"):
