@@ -96,7 +96,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     """Encode every text, end it with ``end_id`` and store the ids in ascending document order.
 
     A null or empty text has the end id alone; rows that share a document id are ordered by
-    text. The tokenizer must drop white space.
+    text, and those without one come first. The tokenizer must drop white space.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -105,16 +105,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
         for block, batch in enumerate(by_size(batches, 1)):
             ids, lengths = encoder.encode(batch.column(1).to_pylist())
             ids = np.insert(ids, np.cumsum(lengths), end_id)
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            doc_ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))
             yield pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([start], pa.int64()),
-                pa.array([len(ids)], pa.int64()), list_array(doc_ids, [batch.num_rows]),
+                pa.array([len(ids)], pa.int64()), doc_ids,
                 list_array(lengths + 1, [batch.num_rows]), pa.array([pack(ids)], _LEVEL_TYPE),
             ], ["part", "block", "start", "n_tokens", "doc_ids", "lengths", "levels"])
             start += len(ids)
 
-    ordered = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where(
-        "doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The beginnings of texts deal out rows that share an id, or have none, over several tasks.
+    ordered = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).repartitionByRange(
+        "doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(run, _BLOCK).write.parquet(path)
 
 

@@ -47,6 +47,19 @@ def test_stored_tokens_read_back(spark, odd_docs, tmp_path):
         start += len(ids)
 
 
+def test_documents_without_an_id_are_stored_first(spark, tmp_path):
+    library, start = Tokenizer.from_file(tokenizer_file()), 0
+    docs = [(None, None), (None, "a text"), (None, "no id"), (-3, "below zero"), (4, "one"), (4, "two")]
+    token_store.write_tokens(spark.createDataFrame(docs[::-1], "doc_id long, text string").repartition(3),
+                             f"{tmp_path}/store", tokenizer_file(), end_id=2)
+    rows = sorted(token_store.read_tokens(spark, f"{tmp_path}/store").collect(), key=lambda r: r.start)
+    assert len(rows) == len(docs)
+    for row, (doc_id, text) in zip(rows, docs):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        assert (row.doc_id, row.start, row.token_bytes) == (doc_id, start, np.array(ids, "<u4").tobytes())
+        start += len(ids)
+
+
 def test_packed_ids_give_any_token():
     ids = np.random.default_rng(1).choice([3, 300, 70_000, 2 ** 32 - 1], 3_000)
     levels = token_store.pack(ids)
