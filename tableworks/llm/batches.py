@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tableworks.session import fresh_folder
 
@@ -41,3 +42,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_blocks(rows: DataFrame, chars: int) -> Iterator[list[Row]]:
+    """The rows of a table of an id and a text, in blocks of about ``chars`` characters.
+
+    Rows that share an id come in one block. The driver holds one block at a time.
+    """
+    key, text = rows.columns
+    blocks = (rows.agg(F.sum(F.length(text))).first()[0] or 0) // chars + 1
+    for block in range(blocks):
+        yield rows.where(F.pmod(F.xxhash64(key), F.lit(blocks)) == block).collect()

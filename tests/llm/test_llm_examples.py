@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 
-from tableworks.llm import fill_middle
+from tableworks.llm import fill_middle, ranked_search
 
 SCHEMA = "doc_id long, text string, n long, form string"
 ODD = ["one\ntwo\nthree\n", "\n\n\n", "no line feed", "é\n日本\n😀x", "has <P> inside\nb", "", None, "same\ntext", "same\ntext",
@@ -60,3 +63,53 @@ def test_rank_index_is_exact_for_any_line_lengths():
         index = fill_middle.RankIndex(offsets)
         assert index.at(np.arange(len(offsets))).tolist() == offsets.tolist()
     assert len(fill_middle.RankIndex(np.arange(0, 800_000, 80)).starts) == 1
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def terms(text: str | None) -> list[str]:
+    return [re.sub("[A-Z]", lambda m: m[0].lower(), term) for term in TERM.findall(text or "")]
+
+
+def ranking(texts: list[tuple], queries: dict[int, str | None], top: int = 10) -> set[tuple]:
+    bags = [(d, Counter(terms(text))) for d, text in texts]
+    lengths = [sum(bag.values()) for _, bag in bags]
+    n_docs, total = sum(n > 0 for n in lengths), sum(lengths)
+    holders = Counter(term for _, bag in bags for term in bag)
+    found = set()
+    for item, text in queries.items():
+        scored = []
+        for (d, bag), n in zip(bags, lengths):
+            m = 10 + 90 * n * n_docs // total
+            score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[t] + 1))) *
+                        (1_000_000_000 * bag[t] // (1000 * bag[t] + 8 * m)) for t in set(terms(text)) if t in bag)
+            if score > 0:
+                scored.append((-score, d))
+        found |= {(item, k + 1, d, -score) for k, (score, d) in enumerate(sorted(scored)[:top])}
+    return found
+
+
+@pytest.mark.parametrize("block_chars", [4 << 20, 60])
+def test_search_ranks_like_a_plain_scan(spark, monkeypatch, block_chars):
+    draw = np.random.default_rng(2)
+    words = [*"abcdefghij", "É", "ß9", "Zoo", "x-ray", "日本"]
+    shares = np.arange(len(words), 0, -1) / sum(range(len(words) + 1))
+    texts = [" ".join(draw.choice(words, draw.integers(1, 30), p=shares)) for _ in range(300)]
+    texts += ["j zoo"] * 40 + texts[:50] + ["", None, "...", "j " * 20_000, "É é"]
+    queries = {1: "J zoo", 2: "ray É É", 3: None, 4: "nowhere", 5: "a b c d. e!", 6: "日本 x", 7: "é"}
+    monkeypatch.setattr(ranked_search, "BLOCK_CHARS", block_chars // 3)
+    monkeypatch.setattr(ranked_search, "_SCORES", 200)
+    docs = spark.createDataFrame([(d, t, 0, "x") for d, t in enumerate(texts)], "doc_id long, text string, m int, bag string")
+    items = spark.createDataFrame([*queries.items(), (5, "a b")], "item_id int, text string")
+    rows = ranked_search.search(docs.repartition(5), items).collect()
+    assert {tuple(r) for r in rows} == ranking(list(enumerate(texts)), queries)
+    assert len(rows) == len({(r.item_id, r["rank"]) for r in rows})
+
+
+def test_search_without_documents_queries_or_terms(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, None), (2, "b"), (2, "b")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "a")], "item_id string, text string")
+    assert [(r.item_id, r["rank"], r.doc_id) for r in ranked_search.search(docs, items).collect()] == [(None, 1, None), (None, 2, None)]
+    for few_docs, few_items in ((docs.limit(0), items), (docs, items.limit(0)), (docs.where("doc_id = 1"), items)):
+        assert ranked_search.search(few_docs, few_items).count() == 0
