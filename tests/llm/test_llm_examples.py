@@ -10,7 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tableworks.llm import fill_middle, ranked_search
+from pyspark.sql import functions as F
+
+from tableworks.llm import fill_middle, language_model, ranked_search
 
 SCHEMA = "doc_id long, text string, n long, form string"
 ODD = ["one\ntwo\nthree\n", "\n\n\n", "no line feed", "é\n日本\n😀x", "has <P> inside\nb", "", None, "same\ntext", "same\ntext",
@@ -113,3 +115,48 @@ def test_search_without_documents_queries_or_terms(spark):
     assert [(r.item_id, r["rank"], r.doc_id) for r in ranked_search.search(docs, items).collect()] == [(None, 1, None), (None, 2, None)]
     for few_docs, few_items in ((docs.limit(0), items), (docs, items.limit(0)), (docs.where("doc_id = 1"), items)):
         assert ranked_search.search(few_docs, few_items).count() == 0
+
+
+def word_scores(texts: dict[int, str | None], held_out: set[int]) -> dict[int, tuple]:
+    tokens = {d: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall("[^\x20\x09-\x0D]+", t or "")] + [""]
+              for d, t in texts.items()}
+    counts = Counter(w for d, own in tokens.items() if d not in held_out for w in own)
+    total = sum(counts.values())
+    return {d: (d in held_out, len(own), sum(counts[w] > 0 for w in own), total,
+                pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own))) for d, own in tokens.items()}
+
+
+def made_up_speech(draw: np.random.Generator, words: int) -> str:
+    """Words of which every other one depends on the one before it."""
+    heads = draw.integers(0, 30, words // 2)
+    return " ".join(f"Head{h} tail{h % 10}" for h in heads.tolist())
+
+
+@pytest.mark.parametrize("frequent", [1 << 17, 12])
+def test_word_scores_and_gain_on_held_out_texts(spark, monkeypatch, frequent):
+    draw = np.random.default_rng(4)
+    texts = dict(enumerate([*ODD, *(made_up_speech(draw, 400) for _ in range(200)), "Unseen words only", "É é"]))
+    held_out = {d for d in texts if d % 5 == 1} | {len(texts) - 2}
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    docs = spark.createDataFrame([(d, t, d, "x") for d, t in texts.items()], "doc_id long, text string, row long, word string").repartition(3)
+    rows = language_model.score_texts(docs, F.col("doc_id").isin(*held_out)).collect()
+    assert {r.doc_id: tuple(r)[1:6] for r in rows} == word_scores(texts, held_out)
+    speech = [r for r in rows if r.held_out and r.n_tokens == 401]
+    assert len(speech) > 30 and all(r.score > r.base_score + 20 for r in speech)
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    counts = [max(1, 5_000 // (k + 1)) for k in range(300)]
+    classes = language_model.Classes([b"w%d" % k for k in range(300)], counts, sum(counts) + 70, 300 + 60)
+    assert np.exp(classes.prior).sum() == pytest.approx(1, abs=1e-5)
+    in_class = np.bincount(classes.of_word[:-1], 10 ** classes.in_class[:-1], language_model.CLASSES)
+    assert in_class[:-1] == pytest.approx(1)
+    # The last class holds 60 other words with 70 tokens, and one for all unseen words.
+    assert (70 + 60 + 1) * 10 ** classes.in_class[-1] == pytest.approx(1)
+
+
+def test_word_scores_without_training_or_any_rows(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (2, None)], "doc_id string, text string")
+    rows = language_model.score_texts(docs, F.lit(True)).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in rows) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
+    assert language_model.score_texts(docs.limit(0), F.lit(None).cast("boolean")).count() == 0
