@@ -2,14 +2,13 @@
 
 The adjacent symbol pairs of a word are the leaves of a segment tree that keeps the least
 (rank, position) of each span, so its root is the leftmost pair of lowest rank: the merge
-to do next. A merge changes three leaves and the nodes above them. The words that are new
-to a task are worked on together, one array row for each word's tree.
+to do next. A merge changes three leaves and the nodes above them. The pieces of words that
+are new to a task are worked on together, one array row for each piece's tree.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -18,15 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tableworks.llm.batches import by_size, list_array
-from tableworks.llm.vocabulary import WordEncoder, cut, line_starts, tokenizer_file
+from tableworks.llm.vocabulary import WordEncoder, cut, tokenizer_file
 from tableworks.tables import read_table
 
 _NO_PAIR = np.iinfo(np.int64).max
 #: Tree leaves handled at once.
 _LEAVES = 1 << 19
+#: Letters from which a piece is merged by itself.
+_LONG = 256
 
 
 class MergeTable:
@@ -38,6 +38,7 @@ class MergeTable:
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
+        self.by_pair = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
         letters = {ord(t): i for t, i in vocabulary.items() if len(t) == 1}
         self.inner = np.full(max(letters) + 1, -1, np.int64)
         self.last = self.inner.copy()
@@ -95,6 +96,41 @@ def _merge(symbols: np.ndarray, table: MergeTable) -> np.ndarray:
             tree[owner, changed] = np.minimum(tree[owner, 2 * changed], tree[owner, 2 * changed + 1])
 
 
+def _merge_long(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+    """Merge the symbols of one long piece; its tree is worth plain lists, as each merge touches few nodes."""
+    count = len(symbols)
+    shift = count.bit_length()
+    width = 1 << shift
+    after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+    none = int(_NO_PAIR)
+
+    def leaf(at: int) -> int:
+        pair = merges.get((symbols[at], symbols[after[at]])) if after[at] < count else None
+        return none if pair is None else pair[0] << shift | at
+
+    tree = [none] * width + [leaf(at) for at in range(count)] + [none] * (width - count)
+    for node in range(width - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    while tree[1] != none:
+        at = tree[1] & (width - 1)
+        gone = after[at]
+        symbols[at] = merges[symbols[at], symbols[gone]][1]
+        symbols[gone] = -1
+        after[at] = after[gone]
+        if after[at] < count:
+            before[after[at]] = at
+        for place, value in ((gone, none), (at, leaf(at)), *([(before[at], leaf(before[at]))] if before[at] >= 0 else [])):
+            node = place + width
+            tree[node] = value
+            while node > 1:
+                node >>= 1
+                least = min(tree[2 * node], tree[2 * node + 1])
+                if tree[node] == least:
+                    break
+                tree[node] = least
+    return [symbol for symbol in symbols if symbol >= 0]
+
+
 def encode_pieces(pieces: list[str], table: MergeTable) -> list[bytes]:
     """The token ids of each piece, a non-empty string in the vocabulary's alphabet."""
     lengths = np.array([len(p) for p in pieces], np.int64)
@@ -108,6 +144,10 @@ def encode_pieces(pieces: list[str], table: MergeTable) -> list[bytes]:
             ends = np.cumsum(lengths[part])
             ids = table.inner[letters]
             ids[ends - 1] = table.last[letters[ends - 1]]
+            if width > _LONG:
+                for i, own in zip(part.tolist(), np.split(ids, ends[:-1])):
+                    found[i] = np.array(_merge_long(own.tolist(), table.by_pair), "<i4").tobytes()
+                continue
             symbols = np.full((len(part), width), -1)
             symbols[np.arange(width) < lengths[part, None]] = ids
             symbols = _merge(symbols, table)
@@ -120,42 +160,9 @@ def encode_pieces(pieces: list[str], table: MergeTable) -> list[bytes]:
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> WordEncoder:
     """The encoder for a tokenizer given as its file's content, one for each worker."""
-    parts, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-    model = parts["model"]
+    model = json.loads(definition)["model"]
     table = MergeTable(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-    special = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in parts["added_tokens"]}
-    borders = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
-
-    def split(words: list[str]) -> list[list[str]]:
-        """The pieces of each word. White space parts words, so many are split as one text."""
-        normal = tokenizer.normalizer.normalize_str("\n".join(words)).split(" ")
-        if len(normal) != len(words):  # one of them holds other white space
-            half = len(words) // 2
-            if half:
-                return split(words[:half]) + split(words[half:])
-            normal = [" ".join(normal)]
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(normal))
-        word = np.searchsorted(line_starts(normal), [at for _, (at, _) in pieces], side="right") - 1
-        found: list[list[str]] = [[] for _ in words]
-        for k, (piece, _) in zip(word.tolist(), pieces):
-            found[k].append(piece)
-        return found
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        plain = [word for word in words if "<" not in word or not borders.search(word)]
-        pieces = {}
-        for start in range(0, len(plain), 4096):
-            part = plain[start:start + 4096]
-            pieces.update(zip(part, split(part)))
-        for word in words:
-            if word not in pieces:
-                parts = [[part] if part in special else split([part])[0] for part in borders.split(word) if part]
-                pieces[word] = [piece for part in parts for piece in part]
-        new = list({piece for own in pieces.values() for piece in own} - special.keys())
-        known = special | dict(zip(new, encode_pieces(new, table)))
-        return [b"".join(map(known.__getitem__, pieces[word])) for word in words]
-
-    return WordEncoder(encode_words)
+    return WordEncoder(definition, lambda pieces: encode_pieces(pieces, table))
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

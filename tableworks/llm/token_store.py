@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableworks.llm.batches import by_size, list_array
-from tableworks.llm.vocabulary import WordEncoder, cut, line_starts, tokenizer_file
+from tableworks.llm.vocabulary import WordEncoder, cut, tokenizer_file
 from tableworks.session import fresh_folder
 from tableworks.tables import read_table
 
@@ -73,22 +74,13 @@ def token_at(levels: list[dict[str, bytes]], position: int) -> int:
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> WordEncoder:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    model = Tokenizer.from_str(definition).model
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        """Encode many words as one text; a token belongs to the word that it begins in."""
-        found = []
-        for start in range(0, len(words), 256):
-            part = words[start:start + 256]
-            encoding = tokenizer.encode(" ".join(part), add_special_tokens=False)
-            begins = [begin for begin, _ in encoding.offsets]
-            word = np.searchsorted(line_starts(part), begins, side="right") - 1
-            found += cut(np.array(encoding.ids, np.int64), np.bincount(word, minlength=len(part)))
-        return found
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        found = [[token.id for token in model.tokenize(piece)] for piece in pieces]
+        return cut(np.fromiter(chain.from_iterable(found), np.int64), np.array([len(ids) for ids in found], np.int64))
 
-    return WordEncoder(encode_words)
+    return WordEncoder(definition, encode_pieces)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -119,6 +111,27 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     ordered.mapInArrow(run, _BLOCK).write.parquet(path)
 
 
+def _ids_before(blocks: DataFrame) -> tuple[dict[int, int], int]:
+    """The number of ids stored before each part, and of all: one number for each task that wrote the store."""
+    before, total = {}, 0
+    for part, size in sorted(blocks.groupBy("part").agg(F.sum("n_tokens")).collect()):
+        before[part], total = total, total + size
+    return before, total
+
+
+def read_token(spark: SparkSession, path: str, position: int) -> int:
+    """The id at one position of the whole store. Only the block that holds it is read, and not decoded."""
+    blocks = spark.read.parquet(path)
+    before, total = _ids_before(blocks)
+    if not 0 <= position < total:
+        raise IndexError(f"position {position} lies outside the {total} stored ids")
+    part = max(part for part, ids in before.items() if ids <= position)
+    place = position - before[part]
+    start, levels = blocks.where((F.col("part") == part) & (F.col("start") <= place) & (F.col("start") + F.col("n_tokens") > place)
+                                 ).select("start", "levels").first()
+    return token_at(levels, place - start)
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``token_bytes``
     (the ids as little-endian unsigned 32-bit integers) of every stored document.
@@ -126,9 +139,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     The driver gathers one number for each task that wrote the store.
     """
     blocks = spark.read.parquet(path)
-    before, total = {}, 0
-    for part, size in sorted(blocks.groupBy("part").agg(F.sum("n_tokens")).collect()):
-        before[part], total = total, total + size
+    before, _ = _ids_before(blocks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

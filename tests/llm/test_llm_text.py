@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -37,6 +38,16 @@ def test_bpe_matches_the_tokenizers_library(odd_docs):
         assert row.text == library.decode(expected, skip_special_tokens=False)
 
 
+def test_long_unbroken_words_take_seconds(spark):
+    draw = np.random.default_rng(6)
+    texts = ["".join(draw.choice(list("abcdefghijklmnop"), 200_000)), "ab" * 100_000, "=" * 50_000, "é" * 30_000 + "1a" * 9_000]
+    library = Tokenizer.from_file(tokenizer_file())
+    started = time.monotonic()
+    rows = bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_file()).collect()
+    assert time.monotonic() - started < 60
+    assert {r.doc_id: r.ids for r in rows} == {k: library.encode(t, add_special_tokens=False).ids for k, t in enumerate(texts)}
+
+
 def test_stored_tokens_read_back(spark, odd_docs, tmp_path):
     library, start = Tokenizer.from_file(tokenizer_file()), 0
     token_store.write_tokens(odd_docs.repartition(3), f"{tmp_path}/store", tokenizer_file(), end_id=2)
@@ -44,7 +55,11 @@ def test_stored_tokens_read_back(spark, odd_docs, tmp_path):
         ids = [*library.encode(ODD[row.doc_id] or "", add_special_tokens=False).ids, 2]
         assert (row.start, row.n_tokens) == (start, len(ids))
         assert zlib.crc32(row.token_bytes) == zlib.crc32(np.array(ids, "<u4").tobytes())
+        if row.doc_id % 4 == 0:
+            assert token_store.read_token(spark, f"{tmp_path}/store", start + len(ids) // 2) == ids[len(ids) // 2]
         start += len(ids)
+    with pytest.raises(IndexError):
+        token_store.read_token(spark, f"{tmp_path}/store", start)
 
 
 def test_documents_without_an_id_are_stored_first(spark, tmp_path):
