@@ -39,11 +39,23 @@ def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so that a lost executor never
     costs its recomputation."""
-    path = fresh_folder(df.sparkSession, label)
+    return stored_at(df, fresh_folder(df.sparkSession, label))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that the table doesn't use, made from ``name``."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_blocks(rows: DataFrame, chars: int) -> Iterator[list[Row]]:
     """The rows of a table of an id and a text, in blocks of about ``chars`` characters.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tableworks.llm.batches import by_size, stored
+from tableworks.llm.batches import by_size, free_name, stored, text_blocks
 from tableworks.llm.words import text_bytes, window_names, word_names, word_spans
 from tableworks.tables import read_table
 
@@ -31,8 +31,8 @@ MIN_COVERAGE = 0.5
 BLOCK_CHARS = 16 << 20
 
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: Primes below 2**31, so that products of remainders fit in 64 bits, and a base for powers of each.
+_MODULI = ((2147483647, 1103515245), (2147483629, 1664525))
 
 
 def _names(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,30 +43,41 @@ def _names(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return word_names(data, starts, ends), first
 
 
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(count, base)]))
+def _powers(base: int, count: int, modulus: int) -> np.ndarray:
+    """The first ``count`` powers of a base, from 0 on, as remainders."""
+    powers = np.ones(1, np.int64)
+    while len(powers) < count:
+        powers = np.concatenate([powers, powers * pow(base, len(powers), modulus) % modulus])
+    return powers[:count]
 
 
-def _running(names: np.ndarray, length: int, sums: np.ndarray, inverse: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and Karp-Rabin hashes of all runs of ``length`` words without a marked one."""
-    covered = np.concatenate([[0], np.cumsum(marked)])
-    free = np.flatnonzero(covered[length:] == covered[:-length])
-    return free, (sums[free + length] - sums[free]) * inverse[free]
+class _Words:
+    """A text's words, which of them are marked, and running Karp-Rabin sums over them."""
+
+    def __init__(self, names: np.ndarray):
+        self.names, self.marked, self.sums = names, np.zeros(len(names), bool), []
+        for modulus, base in _MODULI:
+            terms = (names % np.uint64(modulus)).astype(np.int64) * _powers(base, len(names), modulus) % modulus
+            sums = np.concatenate([[0], np.cumsum(terms)]) % modulus
+            self.sums.append((modulus, sums, _powers(pow(base, -1, modulus), len(names) + 1, modulus)))
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of all runs of ``length`` words without a marked one."""
+        covered = np.concatenate([[0], np.cumsum(self.marked)])
+        free = np.flatnonzero(covered[length:] == covered[:-length])
+        one, two = ((sums[free + length] - sums[free]) % modulus * inverse[free] % modulus for modulus, sums, inverse in self.sums)
+        return free, one << 31 | two
 
 
 def tile(text: np.ndarray, test: np.ndarray, min_match: int) -> np.ndarray:
     """Which words of ``test`` the longest common, non-overlapping runs cover."""
-    sides = []
-    for names in (text, test):
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(names * _powers(_BASE, len(names))[:-1], dtype=np.uint64)])
-        sides.append((names, sums, _powers(_INVERSE, len(names)), np.zeros(len(names), bool)))
-    (text, *text_sums, in_text), (test, *test_sums, in_test) = sides
+    ours, theirs = _Words(text), _Words(test)
 
     def common(length: int) -> list[tuple[int, int]]:
-        ours, our_hashes = _running(text, length, *text_sums, in_text)
-        theirs, their_hashes = _running(test, length, *test_sums, in_test)
-        _, i, j = np.intersect1d(our_hashes, their_hashes, return_indices=True)
-        return list(zip(ours[i].tolist(), theirs[j].tolist()))
+        """Runs that both have. Equal hashes are checked, so every length found can be marked."""
+        (at, hashes), (test_at, test_hashes) = ours.runs(length), theirs.runs(length)
+        _, i, j = np.intersect1d(hashes, test_hashes, return_indices=True)
+        return [(a, b) for a, b in zip(at[i].tolist(), test_at[j].tolist()) if np.array_equal(text[a:a + length], test[b:b + length])]
 
     longest = min(len(text), len(test))
     while longest >= min_match:
@@ -81,10 +92,9 @@ def tile(text: np.ndarray, test: np.ndarray, min_match: int) -> np.ndarray:
                 high = middle - 1
         longest = low
         for i, j in sorted(runs, key=lambda run: run[1]):
-            free = not (in_text[i:i + longest].any() or in_test[j:j + longest].any())
-            if free and np.array_equal(text[i:i + longest], test[j:j + longest]):
-                in_text[i:i + longest] = in_test[j:j + longest] = True
-    return in_test
+            if not (ours.marked[i:i + longest].any() or theirs.marked[j:j + longest].any()):
+                ours.marked[i:i + longest] = theirs.marked[j:j + longest] = True
+    return theirs.marked
 
 
 class _Seeds:
@@ -122,8 +132,6 @@ def contaminated(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id", t
     """
     tests = tests.select(F.col(test_id_column).alias("item_id"), F.col(test_text_column).alias("text"))
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    chars = tests.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
     item_type, doc_type = (df.schema[0].dataType for df in (tests, docs))
     types = (to_arrow_type(item_type), pa.int64(), pa.float64())
 
@@ -149,20 +157,20 @@ def contaminated(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id", t
         return docs.mapInArrow(run, f"doc_id {doc_type.simpleString()}, item_id {item_type.simpleString()}, "
                                     "n_matched long, coverage double")
 
-    found = []
-    for block in range(blocks):
-        rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(search([r[0] for r in rows], [r[1] for r in rows]))
+    found = [stored(search([r[0] for r in rows], [r[1] for r in rows]), "benchmark-matches") for rows in text_blocks(tests, BLOCK_CHARS)]
     return reduce(DataFrame.unionByName, found)
 
 
-def without_tests(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """The rows that hold no benchmark item, with all their columns. Rows with a null id stay."""
-    found = contaminated(docs, tests, id_column, text_column, min_match=min_match, min_coverage=min_coverage)
-    # Written first, the ids have a known size, by which Spark decides how to join them.
-    found = stored(found.select(F.col("doc_id").alias(id_column)).distinct(), "contaminated")
-    return docs.join(found, id_column, "left_anti").select(docs.columns)
+def without_tests(docs: DataFrame, tests: DataFrame, text_column: str = "text", min_match: int = MIN_MATCH,
+                  min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """The rows that hold no benchmark item, with all their columns. Each row is judged by its own
+    text, whether or not it has an id or shares it with others."""
+    key = free_name(docs, "text_digest")
+    keyed = docs.withColumn(key, F.md5(text_column))
+    found = contaminated(keyed, tests, key, text_column, min_match=min_match, min_coverage=min_coverage)
+    # Written first, the digests have a known size, by which Spark decides how to join them.
+    found = stored(found.select(F.col("doc_id").alias(key)).distinct(), "contaminated")
+    return keyed.join(found, key, "left_anti").drop(key)
 
 
 def contaminated_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +36,12 @@ _ASIDE = frozenset("nav header footer aside form button select dialog menu".spli
 _ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies "
                          "consent disqus footer header masthead menu modal nav navbar navigation newsletter notice notices "
                          "popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Words that, beside one of the above, rather name a part of the page's layout: ``has-sidebar``.
+_LAYOUT_WORDS = frozenset("and area body container content grid has inner layout left main no outer page right row site with "
+                          "without wrap wrapper".split())
+#: Elements nested deeper than this share the path of the one above them.
+_MAX_DEPTH = 60
+_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dt dd figcaption".split())
 _CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
                       "pre section table ul".split())
 _CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
@@ -50,21 +58,65 @@ class Block(NamedTuple):
         return max(0, len(self.text) - 2 * self.linked)
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's step in a path, and whether it holds side matter."""
-    words, first = set(), ""
+class Open(NamedTuple):
+    """An element that isn't closed yet."""
+
+    tag: str
+    path: str
+    side: int  #: the innermost part of the page around it that looks like side matter, or -1
+    silent: bool  #: whether its text is left out
+
+
+@dataclass
+class Side:
+    """A part of the page that looks like side matter."""
+
+    around: int
+    sure: bool  #: unless it may be a part of the layout
+    own_header: bool  #: whether it is the header of an article
+    size: int = 0
+    has_main: bool = False
+    has_article: bool = False
+
+
+@lru_cache(maxsize=1 << 14)
+def _label(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The element's step in a path, whether it looks like side matter, and whether surely so."""
+    first, side, sure = "", tag in _ASIDE, tag in _ASIDE and tag != "form"
     for match in _CLASS.finditer(attributes) if attributes else ():
-        value = (match[1] or match[2] or match[3] or "").lower()
-        words.update(re.split(r"[^a-z]+", value))
-        if match[0][:5].lower() == "class" and value.split():
-            first = "." + re.sub(r"\d+", "#", value.split()[0])
-    return tag + first, tag in _ASIDE or tag not in ("html", "body", "article", "main") and not words.isdisjoint(_ASIDE_WORDS)
+        names = (match[1] or match[2] or match[3] or "").lower().split()
+        if match[0][:5].lower() == "class" and names:
+            first = "." + re.sub(r"\d+", "#", names[0])
+        for words in (set(re.split(r"[^a-z]+", name)) for name in names):
+            if tag not in ("html", "body", "article", "main") and not words.isdisjoint(_ASIDE_WORDS):
+                side, sure = True, sure or words.isdisjoint(_LAYOUT_WORDS)
+    return tag + first, side, sure
+
+
+def _left_out(sides: list[Side], total: int) -> list[bool]:
+    """Which parts are side matter after all.
+
+    None that holds the page's ``main`` is. One that may be layout isn't either if it holds the
+    longest article or more than half of the text that isn't surely side matter.
+    """
+    for side in reversed(sides):
+        if side.around >= 0 and not side.sure:
+            sides[side.around].size += side.size
+    out: list[bool] = []
+    for side in sides:
+        kept = side.has_main or not side.sure and (side.has_article or 2 * side.size > total)
+        out.append(not kept or side.around >= 0 and out[side.around])
+    return out
 
 
 def text_blocks(page: str) -> list[Block]:
     """Every block of a page that isn't side matter, in page order."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether in side matter
+    blocks: list[tuple[Block, int]] = []
+    stack = [Open("", "", -1, False)]
+    solid = [0]  # places in the stack of elements that aren't inline
+    places: dict[str, list[int]] = defaultdict(list)  # of each tag in the stack
+    sides: list[Side] = []
+    articles: list[list[int]] = []  # size and surrounding side of each outermost article
     parts: list[str] = []
     linked = 0
 
@@ -72,26 +124,58 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            at = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in _INLINE)
+            at = solid[-1]
+            tag, side = stack[at].tag, stack[at].side
+            if tag == "h1" and side >= 0 and sides[side].own_header:
+                side = sides[side].around
             # A paragraph or heading is the block itself, so its container is the element around it.
-            holder = at - 1 if at and re.fullmatch("p|h[1-6]|li|pre|blockquote|td|th|dt|dd|figcaption", stack[at][0]) else at
-            blocks.append(Block(stack[holder][1], text, linked, stack[at][0] == "h1"))
+            path = stack[at - 1 if tag in _PARAGRAPHS else at].path
+            blocks.append((Block(path, text, linked, tag == "h1"), side))
+            if side >= 0:
+                sides[side].size += len(text)
+            if places["article"] and articles[-1][1] == side:
+                articles[-1][0] += len(text)
         parts.clear()
         linked = 0
 
     def close(tag: str) -> None:
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k][0] == tag:
-                if tag not in _INLINE:
-                    flush()
-                del stack[k:]
-                return
+        if places[tag]:
+            if tag not in _INLINE:
+                flush()
+            first = places[tag][-1]
+            for element in stack[first:]:
+                places[element.tag].pop()
+            del stack[first:]
+            while solid[-1] >= first:
+                solid.pop()
+
+    def open_element(tag: str, attributes: str) -> None:
+        step, looks_aside, sure = _label(tag, attributes)
+        _, path, side, silent = stack[-1]
+        if tag in _INLINE:
+            silent = silent or looks_aside
+        else:
+            if len(solid) < _MAX_DEPTH:
+                path = f"{path}/{step}"
+            if looks_aside:
+                sides.append(Side(side, sure, tag == "header" and bool(places["article"] or places["main"])))
+                side = len(sides) - 1
+            solid.append(len(stack))
+        if tag == "main":
+            around = side
+            while around >= 0 and not sides[around].has_main:
+                sides[around].has_main = True
+                around = sides[around].around
+        elif tag == "article" and not places["article"]:
+            articles.append([0, side])
+        places[tag].append(len(stack))
+        stack.append(Open(tag, path, side, silent))
 
     position = 0
     while match := _MARKUP.search(page, position):
-        if match.start() > position and not stack[-1][2]:
+        if match.start() > position and not stack[-1].silent:
             parts.append(page[position:match.start()])
-            linked += (match.start() - position) * any(x[0] == "a" for x in stack)
+            linked += (match.start() - position) * bool(places["a"])
         position = match.end()
         tag = (match[2] or "").lower()
         if not tag:
@@ -108,18 +192,25 @@ def text_blocks(page: str) -> list[Block]:
                 parts.append(" ")
         else:
             if tag not in _INLINE:
-                if tag in _CLOSES_P and any(x[0] == "p" for x in stack):
+                if tag in _CLOSES_P and places["p"]:
                     close("p")
-                elif tag in _CLOSED_BY_SAME and stack[-1][0] == tag:
+                elif tag in _CLOSED_BY_SAME and stack[-1].tag == tag:
                     close(tag)
                 flush()
-            step, aside = _label(tag, match[3])
-            path = stack[-1][1] if tag in _INLINE else f"{stack[-1][1]}/{step}"
-            stack.append((tag, path, stack[-1][2] or aside))
-    if not stack[-1][2]:
+            open_element(tag, match[3])
+    if not stack[-1].silent:
         parts.append(page[position:])
     flush()
-    return blocks
+
+    around = max(articles, default=(0, -1))[1]
+    while around >= 0:
+        sides[around].has_article = True
+        around = sides[around].around
+    surely: list[bool] = []
+    for side in sides:
+        surely.append(side.sure or side.around >= 0 and surely[side.around])
+    out = _left_out(sides, sum(len(block.text) for block, side in blocks if side < 0 or not surely[side]))
+    return [block for block, side in blocks if side < 0 or not out[side]]
 
 
 def _within(path: str, container: str) -> bool:

@@ -3,8 +3,8 @@
 The probability of a word is that of its class in its context times that of the word in its
 class. The most frequent words are classes of their own, the next ones share classes of
 about equal weight, and all others, unseen words included, are one class. The class follows
-from a softmax over weights that the last word, the one before it (a skip) and both
-together pick by hash from one table of fixed size.
+from a softmax over weights that the last word and the one before it, skipping the last,
+pick by hash from one table of fixed size.
 
 Word counts cover every training text and grow with it. Only the counts of the most
 frequent words go to all tasks; the others meet their words in a join. The weights are
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.llm.batches import by_size, stored
-from tableworks.llm.words import combine, mix
+from tableworks.llm.words import mix
 from tableworks.tables import read_table
 
 #: Words whose counts are sent to every task.
@@ -36,11 +36,13 @@ CLASSES, SINGLE_WORDS = 64, 50
 WEIGHT_ROWS = 1 << 14
 ROUNDS = 2
 LEARNING_RATE = 0.7
+#: Tokens from which one task learns in a round, about; each sends back moves as large as the weights.
+TASK_TOKENS = 2_000_000
 
 #: Stands for the end of a text; no word has white space in it.
 _END = b"\n"
 #: Tokens scored at once, and tokens that share one step of learning.
-_TOKENS, _STEP = 512, 64
+_TOKENS, _STEP = 512, 128
 _PARTS = 16
 _COUNTED = 1 << 20
 
@@ -86,22 +88,22 @@ class Classes:
         mass = np.bincount(self.of_word, np.append(weights, self.other_weight), CLASSES)
         with np.errstate(divide="ignore"):
             self.prior = np.log(mass / self.all_weights).astype(np.float32)
+        names = np.arange(2 * (len(words) + 2), dtype=np.uint64).reshape(2, -1)
+        self.rows = (mix(names + np.uint64(1)) >> np.uint64(65 - WEIGHT_ROWS.bit_length())).astype(np.int64)
         self.log_weight = np.append(np.log10(weights), 0)
         self.in_class = self.log_weight - np.log10(mass[self.of_word])
 
     def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of every word of all texts, the weight rows that its context picks, and the texts' ends."""
         other = len(self.numbers)
-        words = np.array([self.numbers.get(word, other) for word in chain.from_iterable(texts)], np.int64)
+        words = np.fromiter(map(self.numbers.get, chain.from_iterable(texts), repeat(other)), np.int64)
         ends = np.cumsum([len(text) for text in texts])
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         last = np.concatenate([[0], words[:-1]])
         last[starts] = other + 1
         skipped = np.concatenate([[0], last[:-1]])
         skipped[starts] = other + 1
-        names = mix(np.stack([last, skipped + (1 << 40)]).astype(np.uint64))
-        rows = np.stack([*names, combine(*names)]) >> np.uint64(64 - (WEIGHT_ROWS.bit_length() - 1))
-        return words, rows.astype(np.int64), ends
+        return words, np.stack([self.rows[0, last], self.rows[1, skipped]]), ends
 
 
 def class_weights(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -155,10 +157,12 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([seen.tobytes()], pa.binary()), pa.array([moved.tobytes()], pa.binary())], ["part", "source", "seen", "moved"])
 
 
-def learn_weights(docs: DataFrame, classes: Classes, rounds: int = ROUNDS) -> np.ndarray:
-    """The class weights in each row of the table of weights. ``docs`` has a text and its ``share``, the round it serves."""
+def learn_weights(docs: DataFrame, classes: Classes, tokens: int) -> np.ndarray:
+    """The class weights in each row of the table of weights. ``docs`` has texts of ``tokens``
+    tokens in all, each with its ``share``, the round that it serves."""
+    docs = docs.coalesce(tokens // ROUNDS // TASK_TOKENS + 1)
     weights = np.zeros((WEIGHT_ROWS, CLASSES), np.float32)
-    for turn in range(rounds):
+    for turn in range(ROUNDS):
 
         def learn(batches: Iterator[pa.RecordBatch], before: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
             learner = _Learner(before, classes.prior)
@@ -228,7 +232,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
     classes = Classes([bytes(r[0]) for r in frequent], [r[1] for r in frequent], tokens, distinct)
     shares = training.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).alias("share"), "text")
-    rows = stored(_score_frequent(docs, classes, learn_weights(shares, classes)), "frequent-words")
+    rows = stored(_score_frequent(docs, classes, learn_weights(shares, classes, tokens)), "frequent-words")
 
     others = rows.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.count("*").alias("n_others"), F.count("count").alias("n_seen"),

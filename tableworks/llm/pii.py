@@ -233,7 +233,9 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
             text = pa.array(map(redacted, batch.column(at).to_pylist()), batch.schema.field(at).type)
             yield batch.set_column(at, batch.schema.field(at), text)
 
-    return docs.mapInArrow(run, docs.schema)
+    # Plain names on the way, as those of the columns may hold dots.
+    plain = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def document_spans_job(spark: SparkSession, folder: str) -> DataFrame:

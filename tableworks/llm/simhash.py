@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm.batches import by_size, stored
+from tableworks.llm.batches import by_size, free_name, stored
 from tableworks.llm.components import components
 from tableworks.tables import read_table
 
@@ -31,7 +31,7 @@ HASH_SEED = 42
 #: Most fingerprints that the driver samples to place the shards' borders (8 bytes each).
 SAMPLE_ROWS = 1 << 17
 #: Fingerprints that a shard should hold, before those its borders add.
-SHARD_ROWS = 1 << 14
+SHARD_ROWS = 1 << 18
 #: Fingerprints compared directly with each other at the end of a branch.
 LEAF_ROWS = 192
 
@@ -189,16 +189,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def first_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                        shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows whose id is the smallest of their group, with all their columns.
-
-    Rows that share an id are one document; rows with a null id stay.
-    """
-    later = near_duplicates(docs, id_column, text_column, shingle, max_distance).where("doc_id > component_id")
-    # Written first, the ids have a known size, by which Spark decides how to join them.
-    later = stored(later.select(F.col("doc_id").alias(id_column)).distinct(), "simhash-later")
-    return docs.join(later, id_column, "left_anti").select(docs.columns)
+def first_of_each_group(docs: DataFrame, text_column: str = "text", shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of each group of near-duplicates, with all its columns, whatever their ids."""
+    # The rows are written with a key of their own, which thus stays the same however often they are read.
+    key = free_name(docs, "row_key")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "simhash-rows")
+    later = near_duplicates(keyed, key, text_column, shingle, max_distance).where("doc_id > component_id")
+    later = stored(later.select(F.col("doc_id").alias(key)), "simhash-later")
+    return keyed.join(later, key, "left_anti").drop(key)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,8 @@ def word_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
     lengths = ends - starts
-    names = mix((eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64))
+    # Mixed before the length is added, so that NUL bytes at a word's end count.
+    names = mix(mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64))
     rest, at = np.flatnonzero(lengths > 8), 8
     while len(rest):
         left = lengths[rest] - at

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from tableworks.llm import chat, html_text, url_filter
+from tableworks.llm.batches import stored
 
 
 def test_main_text_by_host_vote(spark):
@@ -39,6 +41,31 @@ def test_main_text_keeps_all_parts_of_an_article(spark):
         **{f"{name}{k}": text for name, text in expected.items() for k in range(3)}, "short": "Brief."}
 
 
+def main_text(page: str) -> str:
+    return html_text.text_at(html_text.text_blocks(page), None)
+
+
+def test_articles_inside_layout_named_after_side_matter():
+    long, side = "A sentence of the article. " * 20, "<div class=sidebar><p>Archive of the site and other links</p></div>"
+    article, text = f"<h1>Title</h1><p>{long}</p>", f"Title\n{long.strip()}"
+    for page in (f"<div class='content-sidebar-wrap'><div class=entry>{article}</div>{side}</div>",
+                 f"<div class='page has-sidebar'><article>{article}</article>{side}</div>",
+                 f"<form id=aspnet>{side}<div class=entry>{article}</div></form>",
+                 f"<div class=banner><main>{article}</main></div>",
+                 f"<article><header><h1>Title</h1><p>By someone</p></header><p>{long}</p></article>{side}"):
+        assert main_text(f"<html><body><nav>Home</nav>{page}<footer>Imprint</footer></body></html>") == text, page
+    comments = "<div id=comments><article class=comment><p>" + "A reader has much more to say about it. " * 40 + "</p></article></div>"
+    assert main_text(f"<body><div class=entry>{article}</div>{comments}</body>") == text
+
+
+def test_deeply_nested_pages_take_seconds():
+    started = time.monotonic()
+    for tag in ("span", "div", "a", "p", "li", "div class=ad"):
+        count = main_text(f"<{tag}>x" * 20_000 + "</b>" * 20_000).count("x")
+        assert count == 0 if "ad" in tag else count > 19_900, tag
+    assert time.monotonic() - started < 20
+
+
 def test_url_rules(spark):
     urls = ["http://Example.ORG/es/1", "https://www.example.org/en/12?x#y", "http://example.org/en/2", "http://example.org",
             "http://a.com/fr/", "http://a.com/de/x", "http://notexample.org.net/es/", "http://ads-track.a.net/en/", "no address", None, None]
@@ -72,7 +99,7 @@ def test_pipeline_keeps_columns_and_cleans(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     count = docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = corpus_pipeline.stored(stage(spark, docs, folder), "test-stage")
+        kept = stored(stage(spark, docs, folder), "test-stage")
         assert kept.columns == docs.columns and kept.count() <= docs.count(), name
         docs = kept
     assert count > docs.count() > count / 2

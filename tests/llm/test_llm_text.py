@@ -132,6 +132,30 @@ def test_simhash_groups_are_exact(spark, odd_docs):
     assert {r.doc_id for r in firsts.collect()} == {r.component_id for r in rows}
 
 
+def test_rows_without_id_are_cleaned_too(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, text, 1), (None, text, 1), (7, "other words here", 2), (7, "other words here", 3), (None, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int")
+    kept = simhash.first_of_each_group(docs)
+    assert kept.columns == docs.columns and sorted(r["a.b"] for r in kept.collect()) in ([1, 2, 4], [1, 3, 4])
+    tests = spark.createDataFrame([(1, text)], "item_id int, text string")
+    clean = decontaminate.without_tests(docs, tests)
+    assert clean.columns == docs.columns and sorted(r["a.b"] for r in clean.collect()) == [2, 3, 4]
+    assert pii.redact(docs).columns == quality.keep_prose(docs).columns == docs.columns
+
+
+def test_tiling_ends_where_runs_are_hard_to_tell_apart():
+    names = np.array([3, 2 ** 64 - 5], np.uint64)
+    turns = np.array([k.bit_count() % 2 for k in range(2_048)])
+    assert decontaminate.tile(names[turns], names[1 - turns], 5).mean() > 0.9
+
+
+def test_words_ending_in_nul_have_names_of_their_own(spark):
+    shared = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{shared} a\x00"), (2, f"{shared} b")], "doc_id long, text string")
+    assert [r.n_removed for r in substring_dedup.remove_repeats(docs).collect()] == [0, 0]
+
+
 def test_vantage_point_trees_find_every_link():
     draw = np.random.default_rng(3)
     base = draw.integers(0, 2 ** 63, 500).astype(np.uint64)
