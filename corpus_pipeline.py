@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.llm import bpe, decontaminate, pii, quality, simhash
-from tableworks.llm.batches import stored
+from tableworks.llm.batches import stored_at
 from tableworks.llm.vocabulary import tokenizer_file
+from tableworks.session import fresh_folder, hadoop_path
 from tableworks.tables import read_table
 
 
@@ -50,8 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the documents of a folder. Of the tables between stages, only the
+    last one is left in the shared folder, as the result reads it."""
+    docs, before = read_table(spark, folder, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = fresh_folder(spark, name.replace(" ", "-"))
+        docs = stored_at(stage(spark, docs, folder), path)
+        if before is not None:
+            files, place = hadoop_path(spark, before)
+            files.delete(place, True)
+        before = path
     return STAGES[-1][1](spark, docs, folder)
