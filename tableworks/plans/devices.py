@@ -1,5 +1,5 @@
-"""Device status feed: latest status per device and first arrival per event, both kept
-as current-state tables updated from a stream.
+"""Device status feed: latest status per device, first arrival per event, readings by the
+hour and spells of activity, all kept up to date from a stream, and outages.
 
 Device ``gw-7f3a-0001`` alone sends about a tenth of the feed. Both reductions are
 ``max``/``min`` aggregates over a struct, combined per task before the shuffle, so the hot
@@ -8,18 +8,24 @@ device contributes one partial row per task rather than all its rows to one task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tableworks.operators.latest import first_per_key, latest_per_key
+from tableworks.operators.lookback import SLICE_SECONDS, time_slice, with_last_before
 from tableworks.session import fresh_folder
-from tableworks.streaming.state import read_state_or_empty, upsert_stream
-from tableworks.tables import streamable_path
+from tableworks.streaming.state import PART, merge_stream, read_state_or_empty, upsert_stream
+from tableworks.tables import read_table, streamable_path
 
 # Latest report: greatest event time, then greatest event id (late rows count by event time).
 STATUS_ORDER = ["event_time", "event_id"]
 # First copy of an event: earliest arrival, then the smaller landing file name.
 ARRIVAL_ORDER = ["arrival_time", "source_file"]
 STATUS_COLUMNS = ["device", "status", "event_time", "event_id"]
+#: What tells events apart; other rows with the same values are copies.
+EVENT_KEY = ["device", "event_id", "event_time"]
+DOWN = ["offline", "error"]
+PAUSE_HOURS = 6
 
 
 def latest_status(events: DataFrame) -> DataFrame:
@@ -51,6 +57,89 @@ def first_arrivals_stream(spark: SparkSession, feed_path: str, state: str, check
     return read_state_or_empty(spark, state, stream.schema)
 
 
+def _slot(seconds: int):
+    """The start of the stretch of so many seconds, counted from 1970 in UTC, that an event lies in."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / seconds) * seconds)
+
+
+def _keep_events(spark: SparkSession, feed_path: str, state: str, checkpoint: str, summarise) -> None:
+    """Reads the feed as a stream and keeps its events, each once, and a summary of them by day.
+
+    A late or repeated record changes only the day of its event.
+    """
+    stream = _feed_stream(spark, feed_path).select(*EVENT_KEY, "reading")
+    merge_stream(stream, state, checkpoint, F.floor(F.unix_seconds("event_time") / 86_400),
+                 lambda rows: rows.groupBy(*EVENT_KEY).agg(F.max("reading").alias("reading")), summarise)
+
+
+def hourly_readings_stream(spark: SparkSession, feed_path: str, state: str, checkpoint: str) -> DataFrame:
+    """Events and readings of every device and UTC hour; an event counts however late it comes."""
+    def by_hour(events: DataFrame) -> DataFrame:
+        return events.groupBy(PART, "device", _slot(3_600).alias("hour_start")).agg(
+            F.count("*").alias("n_events"), F.count("reading").alias("n_readings"), F.avg("reading").alias("avg_reading"),
+            F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"))
+
+    _keep_events(spark, feed_path, state, checkpoint, by_hour)
+    return read_state_or_empty(spark, f"{state}/summary", "device string, hour_start timestamp, n_events long, n_readings long, "
+                                                          "avg_reading double, min_reading double, max_reading double")
+
+
+def activity_spells_stream(spark: SparkSession, feed_path: str, state: str, checkpoint: str,
+                           pause_hours: int = PAUSE_HOURS) -> DataFrame:
+    """Spells of activity of every device, parted by pauses of at least ``pause_hours``.
+
+    Events in one stretch of time as long as the pause always belong together, so the state
+    keeps one row for each such stretch, and only these are put in order.
+    """
+    pause = pause_hours * 3_600
+
+    def by_stretch(events: DataFrame) -> DataFrame:
+        return events.groupBy(PART, "device", _slot(pause).alias("stretch")).agg(
+            F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.count("*").alias("n_events"))
+
+    _keep_events(spark, feed_path, state, checkpoint, by_stretch)
+    stretches = read_state_or_empty(spark, f"{state}/summary", "device string, stretch timestamp, started_at timestamp, "
+                                                               "ended_at timestamp, n_events long")
+    in_order = Window.partitionBy("device").orderBy("started_at")
+    waited = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    begins = F.coalesce((waited >= pause * 1_000_000).cast("int"), F.lit(1))
+    return stretches.withColumn("begins", begins).withColumn("spell", F.sum("begins").over(in_order)).groupBy("device", "spell").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_events").alias("n_events")).drop("spell")
+
+
+def device_outages(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Unbroken runs of offline or error reports of each device, and when the next other report came.
+
+    Runs are found in slices of time and go on across their borders, so a device that sends
+    much of the feed is never put in order as a whole.
+    """
+    status = F.lower(F.trim("status"))
+    known = events.groupBy(*EVENT_KEY).agg(F.min(F.when(status != "", status)).alias("status")).where("status IS NOT NULL")
+    known = known.select(*EVENT_KEY, F.col("status").isin(DOWN).alias("down"), time_slice(known, "event_time", slice_seconds).alias("slice"))
+    order = ["event_time", "event_id"]
+    after = with_last_before(known, "was_down", F.col("down"), ["device"], "slice", order)
+    after = after.withColumn("was_down", F.coalesce("was_down", F.lit(False))).where("down OR was_down")
+    begins = F.when(F.col("down") & ~F.col("was_down"), F.struct(*order))
+    runs = with_last_before(after, "run", begins, ["device"], "slice", order).withColumn("run", F.coalesce(begins, "run"))
+    return runs.groupBy("device", "run").agg(
+        F.min(F.when(~F.col("down"), F.col("event_time"))).alias("ended_at"), F.count_if("down").alias("n_events")).select(
+        "device", F.col("run.event_time").alias("started_at"), F.col("run.event_id").alias("first_event_id"), "ended_at", "n_events")
+
+
+def device_hourly_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_folder(spark, "device-hours")
+    return hourly_readings_stream(spark, f"{folder.rstrip('/')}/device_events.parquet", f"{work}/state", f"{work}/checkpoint")
+
+
+def device_activity_spells_job(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_folder(spark, "device-spells")
+    return activity_spells_stream(spark, f"{folder.rstrip('/')}/device_events.parquet", f"{work}/state", f"{work}/checkpoint")
+
+
+def device_outages_job(spark: SparkSession, folder: str) -> DataFrame:
+    return device_outages(read_table(spark, folder, "device_events"))
+
+
 def device_latest_status_job(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "device-status")
     return latest_status_stream(spark, f"{folder.rstrip('/')}/device_events.parquet",
@@ -75,3 +164,29 @@ SELECT event_id, device, status, reading, event_time, arrival_time, source_file
                                    status NULLS FIRST, reading NULLS FIRST, event_time NULLS FIRST) AS rn
   FROM device_events) WHERE rn = 1
 """
+
+DEVICE_HOURLY_READINGS_SQL = """
+WITH events AS (SELECT device, event_id, event_time, max(reading) AS reading FROM device_events GROUP BY ALL)
+SELECT device, date_trunc('hour', event_time) AS hour_start, count(*) AS n_events, count(reading) AS n_readings,
+       avg(reading) AS avg_reading, min(reading) AS min_reading, max(reading) AS max_reading
+FROM events GROUP BY ALL
+"""
+
+DEVICE_ACTIVITY_SPELLS_SQL = """
+WITH events AS (SELECT DISTINCT device, event_id, event_time FROM device_events),
+marked AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER w < INTERVAL 6 HOUR THEN 0 ELSE 1 END AS begins
+           FROM events WINDOW w AS (PARTITION BY device ORDER BY event_time, event_id)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY device ORDER BY event_time, event_id) AS spell FROM marked)
+SELECT device, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS n_events FROM numbered GROUP BY device, spell
+"""
+
+DEVICE_OUTAGES_SQL = """
+WITH known AS (SELECT device, event_id, event_time, min(nullif(lower(trim(status)), '')) IN ('offline', 'error') AS down
+               FROM device_events GROUP BY ALL HAVING down IS NOT NULL),
+marked AS (SELECT *, lead(event_time) OVER w AS next_time, CASE WHEN lag(down) OVER w = down THEN 0 ELSE 1 END AS begins
+           FROM known WINDOW w AS (PARTITION BY device ORDER BY event_time, event_id)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY device ORDER BY event_time, event_id) AS run FROM marked)
+SELECT device, min(event_time) AS started_at, arg_min(event_id, (event_time, event_id)) AS first_event_id,
+       last(next_time ORDER BY event_time, event_id) AS ended_at, count(*) AS n_events
+FROM numbered WHERE down GROUP BY device, run
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.plans.orders import latest_orders
@@ -10,6 +10,11 @@ from tableworks.session import fresh_folder
 from tableworks.tables import read_table
 
 
+def utc_month(time: str) -> Column:
+    """The first day of a time's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")), "month")
+
+
 def order_sales_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per month and category, per month, and in total.
 
@@ -18,7 +23,7 @@ def order_sales_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     """
     current = latest_orders(orders.select("order_id", "updated_at", "status", "order_time", "product_ids"))
     units = current.where(F.lower("status") != "cancelled").select(
-        "order_id", F.trunc(F.col("order_time").cast("date"), "month").alias("month"), F.explode("product_ids").alias("product_id"))
+        "order_id", utc_month("order_time").alias("month"), F.explode("product_ids").alias("product_id"))
     sold = units.join(products.select("product_id", "category", F.col("price").cast("double").alias("price")), "product_id")
     totals = sold.rollup("month", "category").agg(
         F.grouping_id().alias("rolled"), F.count_distinct("order_id").alias("n_orders"), F.count(F.lit(1)).alias("units"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tableworks.sources.catalog import check_format
 from tableworks.streaming.files import run_available
@@ -36,15 +36,24 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.load(path)
 
 
+def _follower(spark: SparkSession, source: str, checkpoint: str, schema: T.StructType | None, fmt: str,
+              sink_format: str) -> DataStreamWriter:
+    sink_format = check_format(spark, sink_format)
+    return (table_stream(spark, source, schema, fmt).writeStream.format(sink_format).outputMode("append")
+            .option("checkpointLocation", checkpoint))
+
+
 def follow_table(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  schema: T.StructType | None = None, fmt: str = "parquet",
                  sink_format: str = "parquet", timeout_s: int | None = None) -> StreamingQuery:
     """Appends every row the source table emits to ``sink``, resuming from ``checkpoint``."""
-    sink_format = check_format(spark, sink_format)
-    stream = table_stream(spark, source, schema, fmt)
-    writer = (stream.writeStream.format(sink_format).outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return run_available(writer, sink, timeout_s)
+    return run_available(_follower(spark, source, checkpoint, schema, fmt, sink_format), sink, timeout_s)
+
+
+def keep_following(spark: SparkSession, source: str, sink: str, checkpoint: str, schema: T.StructType | None = None,
+                   fmt: str = "parquet", sink_format: str = "parquet") -> StreamingQuery:
+    """The same, but goes on with rows appended later until the returned query is stopped."""
+    return _follower(spark, source, checkpoint, schema, fmt, sink_format).start(sink)
 
 
 def console_monitor(spark: SparkSession, source: str, checkpoint: str,

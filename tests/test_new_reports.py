@@ -52,3 +52,13 @@ def test_audit_writes_nothing_for_a_bad_rule(spark, tmp_path):
     counts = settings_reports.rule_audit(rows, {"small": "id < 2"}, f"{tmp_path}/a", f"{tmp_path}/q")
     assert [tuple(r) for r in counts.collect()] == [("small", 2, 1, 0)]
     assert (spark.read.parquet(f"{tmp_path}/a").count(), spark.read.parquet(f"{tmp_path}/q").count()) == (2, 1)
+
+
+def test_sales_months_are_in_utc(spark, odd):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        months = {r.month for r in order_reports.order_sales_report_job(spark, odd).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {r.month for r in order_reports.order_sales_report_job(spark, odd).collect()} == months
