@@ -13,11 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A control string begins with "<|". Within a text a backslash goes between the two; where
-# a text has backslashes there already, one more is added.
-_CONTROL, _ESCAPED = r"<(\\*)\|", r"<\\(\\*)\|"
-
-
 @dataclass(frozen=True)
 class ChatTemplate:
     """How turns are written, which roles are trained on, and which may follow which."""
@@ -37,12 +32,27 @@ class ChatTemplate:
     ends: tuple[str, ...] = ("assistant",)
 
 
-def escape(text: Column) -> Column:
-    return F.regexp_replace(text, _CONTROL, r"<\\$1|")
+    def openings(self) -> list[tuple[str, str]]:
+        """The first two characters of what begins and ends a turn. Where a text has them, a backslash goes
+        between the two; where it has backslashes there already, one more is added."""
+        strings = [text.strip() for text in (self.before_role, self.after_text)]
+        if any(len(text) == 1 or text.startswith("\\") for text in strings):
+            raise ValueError("control strings need two characters and can't begin with a backslash")
+        return sorted({(text[0], text[1]) for text in strings if text})
+
 
+def escape(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+    """The text with no control string of the template in it."""
+    for first, second in template.openings():
+        text = F.regexp_replace(text, rf"(\Q{first}\E)(\\*)(?=\Q{second}\E)", r"$1\\$2")
+    return text
 
-def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, _ESCAPED, r"<$1|")
+
+def unescape(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+    """The text that was escaped."""
+    for first, second in template.openings():
+        text = F.regexp_replace(text, rf"(\Q{first}\E)\\(\\*)(?=\Q{second}\E)", r"$1$2")
+    return text
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), id_column: str = "conv_id",
@@ -68,9 +78,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     def written(turn: Column) -> Column:
         no = F.lit(False)
         return F.array(
-            segment(F.lit(template.before_role), "control", no), segment(escape(turn["role"]), "role", no),
+            segment(F.lit(template.before_role), "control", no), segment(escape(turn["role"], template), "role", no),
             segment(F.lit(template.after_role), "control", no),
-            segment(escape(turn["text"]), "text", turn["role"].isin(*template.trained)),
+            segment(escape(turn["text"], template), "text", turn["role"].isin(*template.trained)),
             segment(F.lit(template.after_text), "control", no))
 
     segments = F.flatten(F.transform("turns", written))
@@ -78,15 +88,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         "formatted", F.array_join(F.transform("segments", lambda s: s["text"]), ""))
 
 
-def _joined(segments: Column, chosen) -> Column:
-    return F.array_join(F.transform(F.filter(segments, chosen), lambda s: unescape(s["text"])), "")
-
-
-def conversation_digests(formatted: DataFrame) -> DataFrame:
+def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """What formatted conversations hold, read back from their segments: number and digest
     of the turns, and length and digest of the text that the model is trained on."""
-    said = F.transform(F.filter("segments", lambda s: s["part"] != "control"), lambda s: F.concat(unescape(s["text"]), F.lit("\n")))
-    trained = _joined(F.col("segments"), lambda s: s["loss"])
+    said = F.transform(F.filter("segments", lambda s: s["part"] != "control"), lambda s: F.concat(unescape(s["text"], template), F.lit("\n")))
+    trained = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"], template)), "")
     return formatted.select(
         "conv_id", F.size(F.filter("segments", lambda s: s["part"] == "text")).cast("long").alias("n_turns"),
         F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -37,17 +38,19 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Loose forms, by kind.
 _PROPOSALS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?[(\[{] ?at ?[)\]}] ?[\w-]{1,63}(?: ?(?:\.|[(\[{] ?dot ?[)\]}]) ?[A-Za-z]{2,24}){1,4}"),
-    "ip": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])"),
+    "ip": re.compile(r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::"
+                     r"(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:])"),
     "card": re.compile(r"[0-9](?<![\w./].)[0-9]{3}(?:[./_][0-9]{4}){3}(?![\w/])"),
-    "phone": re.compile(r"[(0-9](?<![\w+.-].)(?:(?<=\()[0-9]{2,5}\) ?|(?<=[0-9])[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
+    "phone": re.compile(r"[(0-9](?<![\w+.-].)(?:(?<=\()[0-9]{2,5}\) ?|(?<=[0-9])[0-9]{1,4}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,4}(?![\w-])"),
 }
 #: Without these a text can't hold the loose form.
-_NEEDED = {"email": re.compile(r"[(\[{] ?at ?[)\]}]"), "ip": re.compile(r":[0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{1,4}:")}
+_NEEDED = {"email": re.compile(r"[(\[{] ?at ?[)\]}]"), "ip": re.compile(r"::|:[0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{1,4}:"),
+           "phone": re.compile(r"phone|call|tel|mobile|fax|dial|ring|number|reach", re.I)}
 _HINTS = {
     "email": re.compile(r"mail|contact|write|reach", re.I),
     "ip": re.compile(r"\bip\b|address|host|server|client", re.I),
     "card": re.compile(r"card|visa|credit|paid|payment", re.I),
-    "phone": re.compile(r"phone|call|tel|mobile|fax|dial|ring", re.I),
+    "phone": re.compile(r"phone|call|tel|mobile|fax|dial|ring|number|reach", re.I),
 }
 _AGAINST = re.compile(r"order|part|serial|version|invoice|isbn|item|ref|code|no\.|id\b|#", re.I)
 
@@ -88,6 +91,7 @@ def _features(text: str, kind: str, start: int, end: int) -> list[bool]:
     return [kind == k for k in KINDS] + [
         bool(_HINTS[kind].search(before)), bool(_AGAINST.search(before)), luhn(digits) if len(digits) > 1 else False,
         len(set(digits)) > 3, "(" in span, " " in span, "." in span, "dot" in span.lower(), len(digits) > 10,
+        9 <= len(digits) <= 12, digits.startswith("0"), "::" in span, len(span) > 6,
         before[-1:].isalnum(), text[end:end + 1] in ("%", "€", "$", "/")]
 
 
@@ -144,18 +148,25 @@ def training_texts(count: int, seed: int) -> Iterator[tuple[str, bool]]:
             at, dot = draw.choice([("(at)", "(dot)"), ("[at]", "[dot]"), (" (at) ", "."), (" [at] ", " [dot] ")])
             span = f"user{digits(2)}{at}mail{dot}org" if real else f"open [at] {draw.choice(['noon', 'nine'])}. Then"
         elif kind == "ip":
-            span = ":".join(f"{draw.randrange(1 << 16):x}" for _ in range(8)) if real else ":".join(["0"] * 7 + [digits(1)])
+            parts = [f"{draw.randrange(1 << 16):x}" for _ in range(8)]
+            kept = draw.randrange(2, 5)
+            span = draw.choice([":".join(parts), ":".join(parts[:kept]) + "::" + parts[7]]) if real else draw.choice(
+                [":".join(["0"] * 7 + [digits(1)]), draw.choice("abcdef") + "::" + draw.choice(["add", "be", "c", "fade"]), "::"])
         elif kind == "card":
             number = digits(15)
             check = next(d for d in "0123456789" if luhn(number + d) == real)
             span = draw.choice("._/").join(re.findall("....", number + check))
         else:
             a, b, c = digits(3), digits(3), digits(4)
-            span = draw.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}"])
+            pairs = " ".join(digits(2) for _ in range(4))
+            span = draw.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a[:2]} {digits(4)} {c}", f"0{a[0]} {pairs}",
+                                f"0{a}/{b}{c}", f"0{a} {b} {c[:3]}"])
+            if not real and draw.random() < 0.5:
+                span = draw.choice([f"{a[:2]}-{b[:2]}", f"{a} {b}", f"19{a[:2]}-20{b[:2]}", f"{a[0]}.{b}"])
         hints = {"email": ["mail me:", "contact"], "ip": ["client", "from host"], "card": ["card", "paid by visa"],
                  "phone": ["call", "phone:", "tel."]}[kind]
         against = ["order", "part no.", "serial", "invoice", "ref"]
-        words = hints + [""] * (kind != "phone") if real else against + [""]
+        words = hints + [""] * (kind != "phone") if real else against + [""] + (["call", "tel."] if kind == "phone" and len(span) < 10 else [])
         yield f"Then {draw.choice(words)} {span} and more", real
 
 
@@ -182,15 +193,39 @@ def proposed_spans(text: str) -> list[tuple[str, int, int]]:
             if kind not in _NEEDED or _NEEDED[kind].search(text) for match in pattern.finditer(text)]
 
 
+class _Taken:
+    """Stretches of a text that are taken, apart and in order."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def take(self, start: int, end: int) -> bool:
+        """Take a stretch if all of it is free."""
+        at = bisect_left(self.starts, end)
+        if at and self.ends[at - 1] > start:
+            return False
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """``(kind, start, end, plain)`` of all personal data, by start, then kind as in ``KINDS``."""
     plain = plain_spans(text)
     spans = [(*span, True) for span in plain]
     if proposed := proposed_spans(text):
         ensemble, thresholds = trained()
+        taken = _Taken([span[1:] for span in plain])
         scores = ensemble.score(np.array([_features(text, *span) for span in proposed], int)).tolist()
         for score, (kind, start, end) in sorted(zip(scores, proposed), key=lambda x: (-x[0], x[1][1])):
-            if score >= thresholds[kind] and all(end <= s or start >= e for _, s, e, _ in spans):
+            if score >= thresholds[kind] and taken.take(start, end):
                 spans.append((kind, start, end, False))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -198,6 +198,36 @@ def test_personal_data_is_found_and_replaced(spark):
     assert pii.redact(docs).first().text.endswith("[PHONE] call [PHONE]")
 
 
+#: Made-up sentences, written without regard to the patterns, with the personal data that each holds.
+LOOSE = [
+    ("You can reach the office by phone: 020 7946 0958, weekdays only.", "020 7946 0958"),
+    ("Ring me on 0161 496 0123 tonight", "0161 496 0123"), ("Tel. 01 23 45 67 89 (Paris)", "01 23 45 67 89"),
+    ("Telefon: 030/12345678", "030/12345678"), ("My mobile number is 07700 900123.", "07700 900123"),
+    ("call (555) 014-2398 now", "(555) 014-2398"), ("Fax 555.014.7766", "555.014.7766"),
+    ("The host 2001:db8::1 did not answer", "2001:db8::1"), ("client fe80::1ff:fe23:4567:890a connected", "fe80::1ff:fe23:4567:890a"),
+    ("ping 2001:db8:85a3:0:0:8a2e:370:7334", "2001:db8:85a3:0:0:8a2e:370:7334"),
+    ("write to jane.doe (at) example (dot) com", "jane.doe (at) example (dot) com"), ("contact: sales[at]example.org", "sales[at]example.org"),
+    ("paid with card 4539.5787.6362.1486", "4539.5787.6362.1486"),
+]
+HARMLESS = ["Call number 12-34 in the catalogue", "It ran from 1990-2004.", "Order 555-014-2398 shipped", "use a::b in the code", "std::vector",
+            "Ring 5 of 10 000 bells", "We met [at] noon. Then we left", "part no. 0161 496 0123", "at 12:30:45 the call ended", "score 21 19 21"]
+
+
+def test_loosely_written_personal_data():
+    found = {text: [text[a:b] for _, a, b, _ in pii.find_spans(text)] for text in [text for text, _ in LOOSE] + HARMLESS}
+    missed = [text for text, span in LOOSE if span not in found[text]]
+    assert len(missed) <= 1, missed
+    wrong = [text for text in HARMLESS if found[text]]
+    assert len(wrong) <= 1, wrong
+
+
+def test_texts_full_of_numbers_take_seconds():
+    started = time.monotonic()
+    text = "".join(f"call (555) {k % 900 + 100}-{k % 9_000 + 1_000}, " for k in range(50_000))
+    assert len(pii.find_spans(text)) == 50_000
+    assert time.monotonic() - started < 30
+
+
 def test_personal_data_ensemble_on_held_out_examples():
     ensemble, thresholds = pii.trained()
     hits = []
