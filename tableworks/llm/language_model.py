@@ -72,6 +72,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, in falling order; no more than ``most``.
+
+    A histogram of the counts tells from which one on the words are few enough, so nothing
+    else reaches the driver.
+    """
+    step = F.floor(F.log2("count") * 64)
+    found, least = 0, None
+    for at, words in sorted(counts.groupBy(step.alias("step")).agg(F.count("*")).collect(), reverse=True):
+        found += words
+        if found > most:
+            break
+        least = at
+    rows = counts.where(step >= least).collect() if least is not None else []
+    return sorted(((bytes(word), count) for word, count in rows), key=lambda row: (-row[1], row[0]))
+
+
 class Classes:
     """The frequent words with their classes. ``counts`` is in falling order."""
 
@@ -229,8 +246,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     training = docs.where("not held_out")
     counts = stored(count_words(training.select("text")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
-    classes = Classes([bytes(r[0]) for r in frequent], [r[1] for r in frequent], tokens, distinct)
+    frequent = frequent_words(counts, FREQUENT_WORDS)
+    classes = Classes([word for word, _ in frequent], [count for _, count in frequent], tokens, distinct)
     shares = training.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).alias("share"), "text")
     rows = stored(_score_frequent(docs, classes, learn_weights(shares, classes, tokens)), "frequent-words")
 
