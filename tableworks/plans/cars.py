@@ -3,6 +3,9 @@ name case forms, regular-expression rewrite and column reshaping."""
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +82,44 @@ def _cars(spark, folder):
     return read_table(spark, folder, "cars")
 
 
+#: Below this, the smallest eigenvalue of the predictors' correlations means that one follows from the others.
+_DEPENDENT = 1e-10
+
+
+def car_mileage_model(cars: DataFrame) -> DataFrame:
+    """The mileage that each car's weight, power and year lead one to expect, by least squares.
+
+    One aggregate over all complete rows gives the means and covariances; only the system of
+    three unknowns made from them is solved outside of Spark. Without a single best solution
+    nothing is expected of any car.
+    """
+    year = F.when(F.col("Year").rlike("^[0-9]{4}"), F.substring("Year", 1, 4).cast("double"))
+    values = {"weight": F.col("Weight_in_lbs").cast("double"), "power": F.col("Horsepower").cast("double"), "year": year,
+              "mileage": F.col("Miles_per_Gallon")}
+    complete = cars.select(*(value.alias(name) for name, value in values.items())).dropna()
+    names, pairs = list(values), list(combinations_with_replacement(range(len(values)), 2))
+    sums = complete.agg(*(F.avg(name) for name in names), *(F.covar_pop(names[a], names[b]) for a, b in pairs)).first()
+
+    expected = F.lit(None).cast("double")
+    if sums[0] is not None:
+        means, spread = sums[:len(names)], np.zeros((len(names), len(names)))
+        for (a, b), covariance in zip(pairs, sums[len(names):]):
+            spread[a, b] = spread[b, a] = covariance
+        scale = np.sqrt(np.diag(spread))[:-1]
+        if scale.all():
+            alike = spread[:-1, :-1] / np.outer(scale, scale)
+            if np.linalg.eigvalsh(alike)[0] > _DEPENDENT:
+                slopes = np.linalg.solve(alike, spread[:-1, -1] / scale) / scale
+                expected = F.lit(means[-1])
+                for name, mean, slope in zip(names, means, slopes.tolist()):
+                    expected = expected + (values[name] - mean) * slope
+    return cars.select("Name", "Miles_per_Gallon", expected.alias("expected_mpg"), (F.col("Miles_per_Gallon") - expected).alias("difference"))
+
+
+def car_mileage_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    return car_mileage_model(read_table(spark, folder, "cars"))
+
+
 def powerful_us_cars_job(spark: SparkSession, folder: str) -> DataFrame:
     return powerful_cars(_cars(spark, folder))
 

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableworks.plans.orders import latest_orders
+from tableworks.plans.orders import latest_orders, utc_month
 from tableworks.session import fresh_folder
 from tableworks.tables import read_table
 
 
-def utc_month(time: str) -> Column:
-    """The first day of a time's month in UTC, whatever the session's time zone."""
-    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")), "month")
-
-
 def order_sales_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per month and category, per month, and in total.
 

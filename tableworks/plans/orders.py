@@ -9,7 +9,7 @@ hot product never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.operators.joins import join_array_members, join_tables
@@ -52,6 +52,31 @@ def product_order_reach(orders: DataFrame, products: DataFrame) -> DataFrame:
                         F.coalesce("units", F.lit(0)).alias("units"))
 
 
+def utc_month(time: str) -> Column:
+    """The first day of a time's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")), "month")
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """How many customers of each first-order month ordered again in the months after, and their share.
+
+    An order counts once, at the time that its latest version gives, for the customer of the
+    latest version that names one. A customer's orders are reduced to months before they
+    are put together, so one with very many costs no more than others.
+    """
+    version = F.struct("updated_at", "status")
+    placed = orders.groupBy("order_id").agg(
+        F.max_by("order_time", version).alias("order_time"),
+        F.max_by("customer_id", F.when(F.col("customer_id").isNotNull(), version)).alias("customer_id")).where("customer_id IS NOT NULL")
+    months = placed.select("customer_id", utc_month("order_time").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = months.withColumn("cohort_month", first).groupBy("cohort_month", later.cast("int").alias("months_later")).agg(
+        F.count("*").alias("n_customers"))
+    everyone = F.max(F.when(F.col("months_later") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("retention", F.col("n_customers") / everyone)
+
+
 def order_latest_version_stream(spark: SparkSession, feed_path: str, state: str, checkpoint: str) -> DataFrame:
     """Streams the change feed at ``feed_path`` and upserts each new version into the
     current-state table at ``state``; returns that table."""
@@ -69,6 +94,10 @@ def product_order_reach_job(spark: SparkSession, folder: str) -> DataFrame:
     return product_order_reach(read_table(spark, folder, "internet_orders"), read_table(spark, folder, "products"))
 
 
+def customer_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_cohorts(read_table(spark, folder, "internet_orders"))
+
+
 def order_latest_version_job(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "order-state")
     return order_latest_version_stream(spark, f"{folder.rstrip('/')}/internet_orders.parquet",
@@ -95,3 +124,15 @@ SELECT p.product_id, p.product_name, count(DISTINCT i.order_id) AS n_orders, cou
 FROM products p LEFT JOIN items i ON i.product_id = p.product_id
 GROUP BY p.product_id, p.product_name
 """
+
+CUSTOMER_COHORTS_SQL = """
+WITH placed AS (SELECT order_id, arg_max(order_time, (updated_at, status)) AS order_time,
+                       arg_max(customer_id, (updated_at, status)) FILTER (customer_id IS NOT NULL) AS customer_id
+                FROM internet_orders GROUP BY order_id),
+months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_time) AS DATE) AS month FROM placed WHERE customer_id IS NOT NULL),
+firsts AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM months),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS size FROM firsts GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, count(*) AS n_customers,
+       count(*) / any_value(size) AS retention
+FROM firsts JOIN sizes USING (cohort_month) GROUP BY ALL
+"""

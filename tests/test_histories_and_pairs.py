@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableworks.operators.overlaps import join_overlapping
 from tableworks.operators.setops import load_changes
-from tableworks.plans import baskets, careers, devices, events
+from tableworks.plans import baskets, careers, cars, devices, events, orders
 from tableworks.session import fresh_folder, list_data_files
 from tests.helpers import assert_same_rows, normal_rows
 
@@ -24,6 +24,7 @@ CASES = [
     (devices.device_hourly_readings_job, devices.DEVICE_HOURLY_READINGS_SQL),
     (devices.device_activity_spells_job, devices.DEVICE_ACTIVITY_SPELLS_SQL),
     (baskets.products_bought_together_job, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (orders.customer_cohorts_job, orders.CUSTOMER_COHORTS_SQL),
     (events.purchase_last_view_job, events.PURCHASE_LAST_VIEW_SQL),
     (events.event_property_values_job, events.EVENT_PROPERTY_VALUES_SQL),
 ]
@@ -182,3 +183,22 @@ def test_load_changes_count_repeats_and_nulls(spark):
     assert {tuple(r) for r in load_changes(before, after).collect()} == {(1, "x", 2, 1), (3, "gone", 1, 0), (4, "new", 0, 1)}
     assert {tuple(r) for r in load_changes(after, before).collect()} == {(1, "x", 1, 2), (3, "gone", 0, 1), (4, "new", 1, 0)}
     assert load_changes(before, before).count() == 0
+
+
+def test_expected_mileage_is_the_least_squares_fit(spark, odd):
+    table = spark.read.parquet(f"{odd}/cars.parquet")
+    rows = table.select("Weight_in_lbs", "Horsepower", F.substring("Year", 1, 4).cast("int"), "Miles_per_Gallon").collect()
+    full = np.array([r for r in rows if None not in r], float)
+    full = full[~np.isnan(full).any(axis=1)]  # not a number counts as missing
+    best = np.linalg.lstsq(np.column_stack([np.ones(len(full)), full[:, :3]]), full[:, 3], rcond=None)[0]
+    for r, found in zip(rows, cars.car_mileage_model(table).collect()):
+        if None in r[:3]:
+            assert found.expected_mpg is None and found.difference is None
+        else:
+            assert found.expected_mpg == pytest.approx(best @ [1, *r[:3]], rel=1e-6)
+    kilograms = table.withColumn("Weight_in_lbs", F.col("Weight_in_lbs") / 2.2)
+    assert [r[2] for r in cars.car_mileage_model(kilograms).dropna().collect()] == pytest.approx(
+        [r[2] for r in cars.car_mileage_model(table).dropna().collect()])
+    same_power = table.withColumn("Horsepower", F.col("Weight_in_lbs") * 3 + 1)
+    for few in (same_power, table.limit(0), table.limit(2), table.withColumn("Horsepower", F.lit(90))):
+        assert cars.car_mileage_model(few).where("expected_mpg IS NOT NULL").count() == 0
