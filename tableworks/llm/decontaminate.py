@@ -6,29 +6,31 @@ so on. The share of the item's words that such tiles cover tells whether the doc
 holds the item, however its parts are ordered. Runs of one length are compared by running
 Karp-Rabin hashes. Case and ASCII punctuation don't count.
 
-The benchmark is the stated query set. It goes to the tasks in blocks of bounded size, each
-of which passes over all documents.
+Documents and items meet in a join of their runs. Tasks first hold the documents' runs
+against a bitmap of the items' runs, whose size is bounded, so that little else than runs of
+the benchmark is shuffled. The runs that a pair shares bound what tiles can cover of the
+item; texts are only compared where that is enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
-from tableworks.llm.batches import by_size, free_name, stored, text_blocks
+from tableworks.llm.batches import by_size, free_name, list_array, stored
 from tableworks.llm.words import text_bytes, window_names, word_names, word_spans
 from tableworks.tables import read_table
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
-#: Characters of benchmark text that are sent to every task at once.
-BLOCK_CHARS = 16 << 20
+#: Most bits of the bitmap that tells tasks which runs the benchmark may have, as a power of two: 32 MB.
+#: With more than some four million runs in the benchmark, more documents get into the join in vain.
+MAX_BITMAP = 28
 
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Primes below 2**31, so that products of remainders fit in 64 bits, and a base for powers of each.
@@ -97,28 +99,74 @@ def tile(text: np.ndarray, test: np.ndarray, min_match: int) -> np.ndarray:
     return theirs.marked
 
 
-class _Seeds:
-    """The runs of ``min_match`` words of a block of benchmark items."""
-
-    def __init__(self, texts: list[str | None], min_match: int):
-        names, first = _names(texts)
-        self.items = [names[a:b] for a, b in zip(first[:-1], first[1:])]
-        runs = window_names(names, min_match)
-        item = np.searchsorted(first, np.arange(len(runs)), side="right") - 1
-        inside = np.arange(len(runs)) + min_match <= first[item + 1]
-        order = np.argsort(runs[inside], kind="stable")
-        self.runs, self.item = runs[inside][order], item[inside][order]
-        self.bits = max(16, int(len(self.runs)).bit_length() + 5)
-        self.maybe = np.zeros(1 << self.bits, bool)
-        self.maybe[self.runs >> np.uint64(64 - self.bits)] = True
-
-    def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``runs`` and the items that have the same run of words."""
-        at = np.flatnonzero(self.maybe[runs >> np.uint64(64 - self.bits)])
-        low = np.searchsorted(self.runs, runs[at], side="left")
-        counts = np.searchsorted(self.runs, runs[at], side="right") - low
-        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        return np.repeat(at, counts), self.item[np.repeat(low, counts) + place]
+def _whole_runs(first: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text in which each run of ``width`` words starts, and whether it ends there too."""
+    text = np.searchsorted(first, at, side="right") - 1
+    return text, at + width <= first[text + 1]
+
+
+def item_runs(tests: DataFrame, min_match: int) -> DataFrame:
+    """``run``, ``item``, its place ``at`` and the item's ``n_words``, for every run of
+    ``min_match`` words in a table of items and their texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 1):
+            names, first = _names(batch.column(1).to_pylist())
+            runs = window_names(names, min_match)
+            at = np.arange(len(runs))
+            item, whole = _whole_runs(first, at, min_match)
+            at, item = at[whole], item[whole]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs[whole].view(np.int64)), batch.column(0).take(pa.array(item)),
+                 pa.array(at - first[item]), pa.array(np.diff(first)[item])], ["run", "item", "at", "n_words"])
+
+    return tests.mapInArrow(run, "run long, item long, at long, n_words long")
+
+
+class RunBitmap:
+    """A Bloom filter of runs: tells which runs can't be in a table, and is wrong about few others."""
+
+    _HASHES = 4
+
+    def __init__(self, runs: DataFrame):
+        self.bits = min(MAX_BITMAP, max(15, runs.count().bit_length() + 6))
+        low, high = F.col("run").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("run", 32)
+        places = F.explode(F.array(*((low + k * high).bitwiseAND((1 << self.bits) - 1) + 1 for k in range(self._HASHES))))
+        pieces = runs.select(places.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("piece")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+        self.bytes = np.zeros((1 << self.bits - 15, 4096), np.uint8)
+        for piece, bits in pieces.collect():  # together no larger than the bitmap
+            self.bytes[piece - 1] = np.frombuffer(bits, np.uint8)
+        self.bytes = self.bytes.reshape(-1)
+
+    def find(self, runs: np.ndarray) -> np.ndarray:
+        """Positions of the runs that the table may have."""
+        at = np.arange(len(runs))
+        for k in range(self._HASHES):
+            own = runs[at]
+            place = (own & np.uint64(0xFFFFFFFF)) + np.uint64(k) * (own >> np.uint64(32)) & np.uint64((1 << self.bits) - 1)
+            at = at[self.bytes[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        return at
+
+
+def _with_runs(docs: DataFrame, wanted: RunBitmap, min_match: int) -> DataFrame:
+    """The rows that may share a run with the table behind ``wanted``, numbered, with those runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 36
+        for batch in by_size(batches, 1):
+            names, first = _names(batch.column(1).to_pylist())
+            runs = window_names(names, min_match)
+            at = wanted.find(runs)
+            row, whole = _whole_runs(first, at, min_match)
+            found = np.unique(np.stack([row[whole], runs[at[whole]].view(np.int64)], axis=1), axis=0)
+            rows, counts = np.unique(found[:, 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(number + rows), *(batch.column(c).take(pa.array(rows)) for c in (0, 1)), list_array(found[:, 1], counts)],
+                ["row", "doc_id", "text", "runs"])
+            number += batch.num_rows
+
+    return docs.mapInArrow(run, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, runs array<long>")
 
 
 def contaminated(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -130,35 +178,32 @@ def contaminated(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id", t
     Items of fewer than ``min_match`` words can't be found; null texts have no words.
     Repeated rows of either table give repeated pairs.
     """
-    tests = tests.select(F.col(test_id_column).alias("item_id"), F.col(test_text_column).alias("text"))
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    item_type, doc_type = (df.schema[0].dataType for df in (tests, docs))
-    types = (to_arrow_type(item_type), pa.int64(), pa.float64())
-
-    def search(ids: list, texts: list[str | None]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seeds = _Seeds(texts, min_match)
-            for batch in by_size(batches, 1):
-                names, first = _names(batch.column(1).to_pylist())
-                at, items = seeds.hits(window_names(names, min_match))
-                row = np.searchsorted(first, at, side="right") - 1
-                inside = at + min_match <= first[row + 1]
-                found = []
-                for r, i in np.unique(np.stack([row[inside], items[inside]], axis=1), axis=0).tolist():
-                    test = seeds.items[i]
-                    matched = int(tile(names[first[r]:first[r + 1]], test, min_match).sum())
-                    if matched >= min_coverage * len(test):
-                        found.append((r, ids[i], matched, matched / len(test)))
-                rows, *columns = zip(*found) if found else ((),) * 4
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, types))],
-                    ["doc_id", "item_id", "n_matched", "coverage"])
-
-        return docs.mapInArrow(run, f"doc_id {doc_type.simpleString()}, item_id {item_type.simpleString()}, "
-                                    "n_matched long, coverage double")
-
-    found = [stored(search([r[0] for r in rows], [r[1] for r in rows]), "benchmark-matches") for rows in text_blocks(tests, BLOCK_CHARS)]
-    return reduce(DataFrame.unionByName, found)
+    # Written first, rows keep the numbers by which their runs find them again.
+    items = stored(tests.select(F.monotonically_increasing_id().alias("item"), F.col(test_text_column).alias("test"),
+                                F.col(test_id_column).alias("item_id")), "benchmark-items")
+    runs = stored(item_runs(items.select("item", "test"), min_match), "benchmark-runs")
+    found = stored(_with_runs(docs, RunBitmap(runs), min_match), "documents-with-runs")
+
+    places = F.sort_array(F.collect_set("at"))  # no more than the item has words
+    shared = found.select("row", F.explode("runs").alias("run")).join(runs, "run").groupBy("row", "item", "n_words").agg(places.alias("places"))
+    covered = F.aggregate(F.transform("places", lambda at, k: F.least(F.lit(min_match), F.coalesce(F.get("places", k + 1) - at, F.lit(min_match)))),
+                          F.lit(0).cast("long"), lambda total, words: total + words)
+    pairs = shared.where(covered >= min_coverage * F.col("n_words")).select("row", "item")
+    pairs = pairs.join(found.drop("runs"), "row").join(items, "item").select("doc_id", "text", "item_id", "test")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 1):
+            (names, first), (test_names, test_first) = (_names(batch.column(c).to_pylist()) for c in (1, 3))
+            bounds = zip(first[:-1], first[1:], test_first[:-1], test_first[1:])
+            matched = np.array([tile(names[a:b], test_names[c:d], min_match).sum() for a, b, c, d in bounds], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(matched), pa.array(matched / np.diff(test_first))],
+                ["doc_id", "item_id", "n_matched", "coverage"])
+
+    doc_type, item_type = (pairs.schema[name].dataType.simpleString() for name in ("doc_id", "item_id"))
+    tiled = pairs.mapInArrow(compare, f"doc_id {doc_type}, item_id {item_type}, n_matched long, coverage double")
+    return tiled.where(F.col("coverage") >= min_coverage)
 
 
 def without_tests(docs: DataFrame, tests: DataFrame, text_column: str = "text", min_match: int = MIN_MATCH,

@@ -188,6 +188,41 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert decontaminate.contaminated(docs, tests.limit(0)).count() == 0
 
 
+def test_contaminated_pairs_match_a_comparison_of_all_pairs(spark):
+    draw = np.random.default_rng(11)
+    common = [f"c{i}" for i in range(6)]  # a phrase that most items and documents share
+    items = [[*common, *(f"i{k}w{i}" for i in draw.integers(0, 30, draw.integers(3, 60)))] for k in range(40)]
+    items += [items[0], ["few", "words"], []]
+    docs = []
+    for k in range(120):
+        words = [f"d{i}" for i in draw.integers(0, 50, 30)] + common
+        for item in draw.integers(0, len(items), 2):
+            start = draw.integers(0, len(items[item]) + 1)
+            words += items[item][start:start + draw.integers(0, 50)] + ["x"] + items[item][:start // 2]
+        docs.append(words)
+    docs += [docs[0], [], ["few", "words"]]
+    expected = []
+    for d, doc in enumerate(docs):
+        for t, item in enumerate(items):
+            numbers = {word: k for k, word in enumerate(dict.fromkeys(doc + item))}
+            ours, theirs = (np.array([numbers[w] for w in words], np.uint64) for words in (doc, item))
+            if item and (matched := int(decontaminate.tile(ours, theirs, 5).sum())) >= 0.5 * len(item):
+                expected.append((d, t, matched))
+    found = decontaminate.contaminated(
+        spark.createDataFrame([(d, " ".join(doc)) for d, doc in enumerate(docs)], "doc_id long, text string").repartition(3),
+        spark.createDataFrame([(t, " ".join(item)) for t, item in enumerate(items)], "item_id int, text string"))
+    assert len(expected) > 20
+    assert sorted((r.doc_id, r.item_id, r.n_matched) for r in found.collect()) == expected
+
+
+def test_bitmap_of_runs_knows_all_its_runs(spark):
+    draw = np.random.default_rng(12)
+    runs = draw.integers(-2 ** 63, 2 ** 63, 40_000)
+    own = decontaminate.RunBitmap(spark.createDataFrame([(int(r),) for r in runs[:2_000]], "run long"))
+    found = own.find(runs.view(np.uint64))
+    assert found[:2_000].tolist() == list(range(2_000)) and len(found) < 2_020
+
+
 def test_personal_data_is_found_and_replaced(spark):
     # Made-up addresses and numbers.
     text = "é a.b@c.org, 10.0.0.1 999.1.1.1, 4539 5787 6362 1486, 4539578763621487, +1 (743) 555-3824 call (743) 555-3825"
