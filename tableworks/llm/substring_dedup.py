@@ -12,6 +12,10 @@ names of all their words. Both comparisons are one exchange each: documents are
 parts, a part sends its names in packed arrays to the bucket of each name, at most two
 documents a name, and is told which occur in several documents. So a passage found in a
 third of all documents is sent no more than twice by each part.
+
+A window's bucket comes from a second name, independent of the first, so different windows
+are taken for equal only if they share a 64-bit name and a bucket. There are as many buckets
+as parts, which keeps such errors rare as the number of windows grows.
 """
 
 from __future__ import annotations
@@ -89,21 +93,25 @@ def _windows(row: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(row[:len(row) - width + 1] == row[width - 1:]) if len(row) >= width else np.zeros(0, np.int64)
 
 
-def _first_and_last(names: list[np.ndarray], docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Of each name, the smallest document and, if there are more, the largest one."""
-    names, docs = np.concatenate(names), np.concatenate(docs)
+def _first_and_last(names: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Where each name has its smallest document and, if there are more, where its largest one."""
     order = np.lexsort((docs, names))
     names, docs = names[order], docs[order]
     new = np.append(True, names[1:] != names[:-1]) if len(names) else np.zeros(0, bool)
     starts = np.flatnonzero(new)
     ends = np.append(starts[1:], len(names)) - 1 if len(names) else starts
     more = docs[ends] > docs[starts]
-    return np.concatenate([names[starts], names[ends[more]]]), np.concatenate([docs[starts], docs[ends[more]]])
+    return order[np.concatenate([starts, ends[more]])]
+
 
+def _bucket(names: np.ndarray, buckets: int) -> np.ndarray:
+    return (names >> np.uint64(33)).astype(np.int64) % buckets
 
-def _sent(part: int, buckets: int, names: np.ndarray, docs: np.ndarray) -> pa.Table:
+
+def _sent(part: int, bucket: np.ndarray, names: np.ndarray, docs: np.ndarray) -> pa.Table:
     """A part's names, one row a bucket. In order of document, whose numbers then pack well."""
-    bucket = (names >> np.uint64(33)).astype(np.int64) % buckets
+    first_and_last = _first_and_last(names, docs)
+    bucket, names, docs = bucket[first_and_last], names[first_and_last], docs[first_and_last]
     order = np.lexsort((docs, bucket))
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     rows = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
@@ -117,9 +125,10 @@ def _shared(bucket: pa.Table) -> pa.Table:
     """To each part of a bucket, those of its names that several documents have, with the smallest one."""
     names = [np.frombuffer(x.as_py(), np.uint64) for x in bucket["names"]]
     docs = [np.frombuffer(x.as_py(), np.int64) for x in bucket["docs"]]
-    ends, ids = _first_and_last(names, docs)
-    order = np.argsort(ends, kind="stable")  # smallest documents come first among equal names
-    ends, ids = ends[order], ids[order]
+    all_names, all_docs = np.concatenate(names), np.concatenate(docs)
+    ends = _first_and_last(all_names, all_docs)
+    ends = ends[np.argsort(all_names[ends], kind="stable")]  # smallest documents come first among equal names
+    ends, ids = all_names[ends], all_docs[ends]
     several = np.flatnonzero(ends[1:] == ends[:-1])
     shared, least = ends[several], ids[several]
     told_names, told_docs = [], []
@@ -172,17 +181,19 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             new = np.append(True, (symbols[1:] != symbols[:-1]) | (own[1:] != own[:-1]))[:len(at)]
             names.append(symbols[new])
             ids.append(own[new])
-        return _sent(part["part"][0].as_py(), parts, *_first_and_last(names, ids))
+        names = np.concatenate(names)
+        return _sent(part["part"][0].as_py(), _bucket(names, parts), names, np.concatenate(ids))
 
     def send_windows(part: pa.Table, told: pa.Table) -> pa.Table:
         shared, _ = _told(told)
-        names, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        names, ids, buckets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for words, row, _, batch in _documents(part):
             at = _windows(row, width)
             hit, _ = _look_up(shared, window_symbols(words, row, at, width))
             names.append(window_names(words, width)[at[hit]])
+            buckets.append(_bucket(window_names(mix(~words), width)[at[hit]], parts))
             ids.append(batch.column(0).to_numpy()[row[at[hit]]])
-        return _sent(part["part"][0].as_py() if len(part) else 0, parts, *_first_and_last(names, ids))
+        return _sent(part["part"][0].as_py() if len(part) else 0, *map(np.concatenate, (buckets, names, ids)))
 
     def remove(part: pa.Table, told: pa.Table) -> pa.Table:
         shared, least = _told(told)
