@@ -295,6 +295,57 @@ def test_quality_counts_match_a_plain_count(spark):
     assert [r.doc_id for r in kept.collect()] == [len(texts) - 3]
 
 
+def character_shares(text: str) -> list[float]:
+    counts = [sum(c.isupper() for c in text), len(re.findall(r"[#*$%&|<>]", text)), len(re.findall(r"[.,;:!?'\"()\-]", text)),
+              len(text) - sum(map(len, WORD.findall(text)))]
+    return [c / max(len(text), 1) for c in [*counts, len(text) - sum(counts)]]
+
+
+def jensen_shannon(p: list[float], q: list[float]) -> float:
+    middle = [(a + b) / 2 for a, b in zip(p, q)]
+    return max(sum(x * np.log2(x / m) for own in (p, q) for x, m in zip(own, middle) if x > 0) / 2, 0) ** 0.5
+
+
+def test_quality_references_and_distances_match_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MIN_EXAMPLES", 10)
+    draw = np.random.default_rng(4)
+    rows = []
+    for d in range(60):
+        lang = ("xx", "yy", "zz", None)[min(d // 16, 3)] if d < 52 else "zz"
+        words = [("the", "dot.b", "É", "`q`")[k] if k < 4 else f"{lang}{k}" for k in draw.geometric(0.12, 40 + d) - 1]
+        rows.append((d, " ".join(words) + ("." if d % 2 else " $\n"), lang))
+    rows += [(100, None, "xx"), (101, "", "xx"), (102, "few words", "xx"), (None, "no id " * 40, "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = [(d, int(d % 8 != 3), int(d == 5)) for d, _, _ in rows if d is not None and d < 48] + [(1, 1, 0), (100, 1, 0), (None, 1, 0)]
+    found = quality.fit_references(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+
+    good = {d for d, fine, toxic in labels if fine and not toxic}
+    for lang in ("xx", "yy", "zz"):
+        texts = [t for d, t, own in rows if own == lang and d in good and len(WORD.findall(t or "")) >= 50]
+        if len(texts) < 10:
+            assert lang not in found
+            continue
+        assert found[lang].characters == pytest.approx(np.mean([character_shares(t) for t in texts], axis=0), abs=1e-5)
+        shares = Counter()
+        for t in texts:
+            shares.update({w: n / len(WORD.findall(t)) / len(texts) for w, n in Counter(WORD.findall(t)).items()})
+        assert sorted(found[lang].words.values()) == pytest.approx(sorted(shares.values())[-8:], abs=1e-5)
+        assert found[lang].words == pytest.approx({w: shares[w] for w in found[lang].words}, abs=1e-5)
+    assert {"yy", "zz"} <= set(found) and found["en"] == quality.PROSE["en"]
+
+    for row in quality.measure(docs, found).collect():
+        text = row["row"].text or ""
+        words = WORD.findall(text)
+        distances = []
+        for characters, shares in found.values():
+            own = [words.count(w) / max(len(words), 1) for w in shares]
+            distances.append(jensen_shannon(character_shares(text), characters)
+                             + jensen_shannon([*own, 1 - sum(own)], [*shares.values(), 1 - sum(shares.values())]))
+        assert row.distance == pytest.approx(min(distances), abs=1e-6)
+        assert row.kept == (not row.base_failed and min(distances) <= quality.MAX_DISTANCE)
+    assert quality.fit_references(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int")) == quality.PROSE
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for result in (bpe.encode(docs, tokenizer_file()), pii.personal_data(docs), quality.keep_prose(docs),
