@@ -18,7 +18,7 @@ from tableworks.tables import read_table
 
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that aren't ordinary prose."""
-    return quality.keep_prose(docs)
+    return quality.keep_prose(docs, quality.fit_references(docs, read_table(spark, folder, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
