@@ -15,6 +15,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Marks that form one piece of their own after a word's letters. ``<`` may begin a special token.
+_MARKS = b"!\"#$%&'()*+,-./:;=>?@[\\]^_`{|}~"
 #: Words that a task remembers before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 600_000
 
@@ -40,7 +42,7 @@ class WordEncoder:
 
     ``encode_pieces`` gives the ids of each new piece as 32-bit integers; a piece is what the
     tokenizer given by ``definition``, its file's content, cuts words into. A word of plain
-    ASCII letters is one piece in lower case.
+    ASCII letters is one piece in lower case, and marks after its letters are another.
     """
 
     def __init__(self, definition: str, encode_pieces: Callable[[list[str]], list[bytes]]):
@@ -72,6 +74,8 @@ class WordEncoder:
         for word in words:
             if word.isalpha():
                 pieces[word] = [word.lower().decode()]
+            elif (letters := word.rstrip(_MARKS)).isalpha():
+                pieces[word] = [letters.lower().decode(), word[len(letters):].decode()]
             else:
                 others.append(word)
         plain = [word for word in others if b"<" not in word or not self.borders.search(word.decode())]

@@ -6,6 +6,7 @@ import re
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -351,3 +352,14 @@ def test_empty_tables(spark):
     for result in (bpe.encode(docs, tokenizer_file()), pii.personal_data(docs), quality.keep_prose(docs),
                    simhash.near_duplicates(docs), substring_dedup.remove_repeats(docs)):
         assert result.count() == 0
+
+
+def test_marks_after_letters_are_pieces_without_splitting(monkeypatch):
+    text = "Well, (this) is... it?! He said 'so' end.' a<b x> y~"
+    plain = "Well, is... it?! so' end.' x> y~"
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    assert token_store._encoder(definition).encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    encoder = token_store._encoder.__wrapped__(definition)
+    monkeypatch.setattr(encoder, "_split", lambda words: [[] for _ in words])
+    assert encoder.encode([plain])[0].tolist() == tokenizer.encode(plain, add_special_tokens=False).ids
