device_outages: look back once for each event, over one shared exchange

Symptom: On a 55 MB device feed of 2.45 million events, device_outages wrote 377 MB of shuffle data and read 444 MB.
Evidence: The feed was scanned and its copies dropped twice, and the events were dealt out by device and time again for each of two passes that looked back in time.
Fix: Events are dealt out once, and one pass finds both the status before each event and the last good event, which all events of an outage share. Events without a device are handled apart.
Effect: at 1 GB of input CPU 836 -> 517 s, shuffle 4.26 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 453 -> 419 MB; at 6 GB of input CPU 3867 -> 2268 s, shuffle 26.92 -> 15.68 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.98 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 900 -> 497 s, shuffle 3.88 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 520 -> 453 MB.

@@ -9,7 +9,7 @@ slices, and never as a whole.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,21 +28,25 @@ def time_slice(df: DataFrame, column: str, seconds: int = SLICE_SECONDS) -> Colu
     return F.floor(since / seconds)
 
 
-def with_last_before(df: DataFrame, name: str, value: Column, keys: list[str], slice_column: str, order: list[str]) -> DataFrame:
-    """Add column ``name``: the last non-null ``value`` among earlier rows with the same keys.
+def with_last_before(df: DataFrame, values: dict[str, Column], keys: list[str], slice_column: str, order: list[str]) -> DataFrame:
+    """Add a column for each name in ``values``: the last non-null value among earlier rows with the same keys.
 
     Rows follow each other by ``order``, which must tell all rows of a key apart whose values
     matter, and must agree with the numbers in ``slice_column``. Rows with a null key look
     back to none.
     """
-    last, carried = f"{name}__last", f"{name}__carried"
     has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    df = df.withColumn(last, F.when(has_key, value))
+    df = df.withColumns({f"{name}__last": F.when(has_key, value) for name, value in values.items()})
     earlier = Window.partitionBy(*keys, slice_column).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     slices_before = Window.partitionBy(*keys).orderBy(slice_column).rowsBetween(Window.unboundedPreceding, -1)
-    place = F.when(F.col(last).isNotNull(), F.struct(*order))
-    slices = df.groupBy(*keys, slice_column).agg(F.max_by(last, place).alias(last)).select(
-        *keys, slice_column, F.last(last, ignorenulls=True).over(slices_before).alias(carried))
-    within = df.withColumn(name, F.last(last, ignorenulls=True).over(earlier))
-    return within.join(slices.where(F.col(carried).isNotNull()), [*keys, slice_column], "left").withColumn(
-        name, F.coalesce(name, carried)).drop(last, carried)
+
+    def last_in_slice(last: str) -> Column:
+        return F.max_by(last, F.when(F.col(last).isNotNull(), F.struct(*order))).alias(last)
+
+    slices = df.groupBy(*keys, slice_column).agg(*(last_in_slice(f"{name}__last") for name in values)).select(
+        *keys, slice_column, *(F.last(f"{name}__last", ignorenulls=True).over(slices_before).alias(f"{name}__carried") for name in values))
+    carried = slices.where(reduce(or_, (F.col(f"{name}__carried").isNotNull() for name in values)))
+    within = df.withColumns({name: F.last(f"{name}__last", ignorenulls=True).over(earlier) for name in values})
+    return within.join(carried, [*keys, slice_column], "left").withColumns(
+        {name: F.coalesce(name, f"{name}__carried") for name in values}).drop(
+        *(f"{name}__{kind}" for name in values for kind in ("last", "carried")))

@@ -113,17 +113,21 @@ def device_outages(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Dat
     Runs are found in slices of time and go on across their borders, so a device that sends
     much of the feed is never put in order as a whole.
     """
-    status = F.lower(F.trim("status"))
-    known = events.groupBy(*EVENT_KEY).agg(F.min(F.when(status != "", status)).alias("status")).where("status IS NOT NULL")
-    known = known.select(*EVENT_KEY, F.col("status").isin(DOWN).alias("down"), time_slice(known, "event_time", slice_seconds).alias("slice"))
-    order = ["event_time", "event_id"]
-    after = with_last_before(known, "was_down", F.col("down"), ["device"], "slice", order)
-    after = after.withColumn("was_down", F.coalesce("was_down", F.lit(False))).where("down OR was_down")
-    begins = F.when(F.col("down") & ~F.col("was_down"), F.struct(*order))
-    runs = with_last_before(after, "run", begins, ["device"], "slice", order).withColumn("run", F.coalesce(begins, "run"))
-    return runs.groupBy("device", "run").agg(
-        F.min(F.when(~F.col("down"), F.col("event_time"))).alias("ended_at"), F.count_if("down").alias("n_events")).select(
-        "device", F.col("run.event_time").alias("started_at"), F.col("run.event_id").alias("first_event_id"), "ended_at", "n_events")
+    status, order, down = F.lower(F.trim("status")), ["event_time", "event_id"], F.col("down")
+    known = events.where(status != "").groupBy(*EVENT_KEY).agg(F.min(status).isin(DOWN).alias("down"))
+    # Dealt out once, both for the order within slices and for the summary of each slice.
+    dealt = known.where("device IS NOT NULL").withColumn("slice", time_slice(known, "event_time", slice_seconds)).repartition("device", "slice")
+    # The events of a run and the one that ends it have the same last good event before them.
+    after = with_last_before(dealt, {"was_down": down, "last_good": F.when(~down, F.struct(*order))}, ["device"], "slice", order)
+    begins = down & ~F.coalesce("was_down", F.lit(False))
+    runs = after.where("down OR was_down").groupBy("device", "last_good").agg(
+        F.min(F.when(begins, F.col("event_time"))).alias("started_at"), F.min(F.when(begins, F.col("event_id"))).alias("first_event_id"),
+        F.min(F.when(~down, F.col("event_time"))).alias("ended_at"), F.count_if("down").alias("n_events")).drop("last_good")
+    # Events without a device follow none, so each is a run of its own.
+    alone = known.where("device IS NULL AND down").select(
+        "device", F.col("event_time").alias("started_at"), F.col("event_id").alias("first_event_id"),
+        F.lit(None).cast(known.schema["event_time"].dataType).alias("ended_at"), F.lit(1).cast("long").alias("n_events"))
+    return runs.union(alone)
 
 
 def device_hourly_readings_job(spark: SparkSession, folder: str) -> DataFrame:

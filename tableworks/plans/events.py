@@ -27,7 +27,7 @@ def purchase_last_view(events: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     rows = events.where(~is_view | F.col("ts").isNotNull()).select(
         "event_id", "user_id", "ts", "value", is_view.alias("is_view"), time_slice(events, "ts", slice_seconds).alias("slice"))
     view = F.when(F.col("is_view"), F.struct("event_id", "ts"))
-    found = with_last_before(rows, "view", view, ["user_id"], "slice", ["ts", "is_view", "event_id"]).where("NOT is_view")
+    found = with_last_before(rows, {"view": view}, ["user_id"], "slice", ["ts", "is_view", "event_id"]).where("NOT is_view")
     seconds = F.expr("timestampdiff(MICROSECOND, view.ts, ts)") / 1e6
     return found.select("event_id", "user_id", F.col("ts").alias("purchased_at"), "value", F.col("view.event_id").alias("view_id"),
                         F.col("view.ts").alias("viewed_at"), seconds.alias("seconds_since"))

@@ -105,6 +105,18 @@ def test_outages_and_views_are_the_same_in_any_slices(spark, odd, seconds):
     assert_same_rows(events.purchase_last_view(visits, seconds), odd, events.PURCHASE_LAST_VIEW_SQL)
 
 
+def test_outages_with_copies_and_missing_values(spark):
+    at = [None, *(dt.datetime(2024, 1, 1, hour) for hour in range(6))]
+    rows = [("a", 9, at[0], "error"), ("a", 1, at[1], " Offline"), ("a", 1, at[1], "online"), ("a", 1, at[1], None), ("a", 2, at[2], " "),
+            ("a", 3, at[3], "ERROR"), ("a", 4, at[3], "ok"), ("a", 5, at[4], "zzz"), ("a", 5, at[4], "offline"), ("a", 6, at[6], "error"),
+            (None, 1, at[1], "error"), (None, 1, at[1], "error"), (None, 2, at[2], "offline"), (None, 3, at[3], "ok"), ("b", 1, at[1], "ok"), ("c", 1, at[1], None)]
+    found = devices.device_outages(spark.createDataFrame(rows, "device string, event_id long, event_time timestamp, status string"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("a", at[0], 9, at[3], 3), ("a", at[4], 5, None, 2), (None, at[1], 1, None, 1), (None, at[2], 2, None, 1)], key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning(") - plan.count("ReusedExchange") <= 5
+
+
 def test_views_at_one_time_and_missing_values(spark):
     at = [dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 3, 10, 0, 0, 500_000)]
     rows = [(1, at[0], 7, "view"), (2, at[0], 7, "view"), (3, at[1], 7, "view"), (4, at[1], 7, "purchase"), (4, at[1], 7, "purchase"),
